@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 def day_first_date(c: Column | str) -> Column:
     """`d.M.yyyy` text as a date; NULL when the text has another form or the day does not exist."""
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, F.lit("d.M.yyyy")))
+    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, "d.M.yyyy"))
 
 
 def day_first_minute(c: Column | str) -> Column:
@@ -38,7 +38,7 @@ def day_first_minute(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """`yyyy-MM-dd` text as a date; NULL when malformed or nonexistent."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def fail_if_null(parsed: Column, original: Column | str, what: str) -> Column:
