@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skymart.functions import (
     blank,
@@ -189,7 +190,7 @@ def lookup_misses(report: DataFrame, lookup: DataFrame) -> DataFrame:
     return name_volume(report).join(names, "mailing_name", "left_anti")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_form(names: pd.Series) -> pd.Series:
     """NFKC, then full case folding, then white space trimmed and inner runs made one space."""
 

@@ -102,9 +102,11 @@ class SnapshotTable:
         merges = versions[start + 1 :]
         if merges and not key:
             raise ValueError("reading a merged table needs its key")
+        columns = table.columns
         for name in merges:
             rows = spark.read.parquet(f"{self.location}/{name}")
-            table = table.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
+            kept = table.join(rows.select(*key), list(key), "left_anti")
+            table = kept.select(*columns).unionByName(rows.select(*columns))
         return table
 
 
