@@ -18,7 +18,8 @@ from skymart.operators import log_lines as log_ops
 from skymart.operators.joins import bounded_broadcast
 from skymart.operators.orders import aggregate_mart, booked_pairs, orders_mart as mart_over
 from skymart.operators.visits import distinct_visits
-from skymart.plans.mailing import stats_frame
+from skymart.plans.orders import orders_mart_sql
+from skymart.plans.mailing import MAILING_STATS_SQL, stats_frame
 from skymart.schemas import MAILING_STATS_NAMES, MART_KEY, VISIT_FIELDS, VISITS_SCHEMA
 from skymart.session import run_folder
 from skymart.sources.tables import AppendTable, SnapshotTable, read_input
@@ -246,3 +247,98 @@ VISITS_DEDUPE_SQL = f"SELECT DISTINCT {_FIELDS} FROM visits"
 
 DUPLICATE_VISITS_SQL = f"""SELECT visitID, sum(n) AS copies, count(*) AS versions FROM (
   SELECT {_FIELDS}, count(*) AS n FROM visits GROUP BY {_FIELDS}) GROUP BY visitID HAVING sum(n) > 1"""
+
+_LIST_TYPES = {
+    "goalsID": "BIGINT[]",
+    "goalsSerialNumber": "BIGINT[]",
+    "productsBrand": "VARCHAR[]",
+    "productsCategory1": "VARCHAR[]",
+    "productsCategory2": "VARCHAR[]",
+    "productsID": "VARCHAR[]",
+    "productsName": "VARCHAR[]",
+    "productsPrice": "DOUBLE[]",
+    "productsPurchaseID": "VARCHAR[]",
+    "productsQuantity": "BIGINT[]",
+    "productsVariant": "VARCHAR[]",
+    "purchaseID": "VARCHAR[]",
+    "purchaseAffiliation": "VARCHAR[]",
+    "purchaseProductQuantity": "BIGINT[]",
+    "purchaseRevenue": "DOUBLE[]",
+    "purchaseDateTime": "TIMESTAMP[]",
+}
+_IDS = ("clientID", "counterUserIDHash", "visitID")
+
+
+def _cleaned(name: str) -> str:
+    if name == "purchaseDateTime":
+        return "replace(purchaseDateTime, '\\', '')"
+    if name == "productsName":
+        return "replace(productsName, '\"', '')"
+    return name
+
+
+def _typed(name: str) -> str:
+    if name in _IDS:
+        return (
+            f"CASE WHEN regexp_full_match({name}, '\\d{{1,20}}') AND TRY_CAST({name} AS DECIMAL(20,0)) "
+            f"<= 18446744073709551615 THEN TRY_CAST({name} AS DECIMAL(20,0)) END"
+        )
+    if name == "date":
+        return _DATE
+    if name in _LIST_TYPES:
+        return f"TRY_CAST({_cleaned(name)} AS {_LIST_TYPES[name]})"
+    return f"coalesce({name}, '')"
+
+
+_TYPED_LINES = "SELECT part_name, line_no, " + ", ".join(f"{_typed(n)} AS {n}" for n in VISIT_FIELDS)
+_ALL_PARSE = " AND ".join(f"{n} IS NOT NULL" for n in VISIT_FIELDS if n in _IDS or n == "date" or n in _LIST_TYPES)
+
+LOG_PARSE_ARRAYS_SQL = f"SELECT * FROM ({_TYPED_LINES} FROM {_DATA}) WHERE {_ALL_PARSE}"
+
+LOG_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT part_name, line_no, '{n}' AS field, {n} AS value FROM {_DATA} WHERE ({_typed(n)}) IS NULL"
+    for n in VISIT_FIELDS
+    if n in _IDS or n == "date" or n in _LIST_TYPES
+)
+
+
+def _ingest_sql(last_day: str = "2024-10-12") -> str:
+    window = (
+        f"{_DATE} BETWEEN (SELECT max(date) + INTERVAL 1 DAY FROM visits) AND DATE '{last_day}' "
+        "AND purchaseID IS DISTINCT FROM '[]'"
+    )
+    return (
+        f"SELECT {_FIELDS} FROM (SELECT *, row_number() OVER (PARTITION BY visitID ORDER BY part_name, line_no) AS rn "
+        f"FROM ({_TYPED_LINES} FROM {_DATA} WHERE {window})) WHERE rn = 1"
+    )
+
+
+INGEST_VISITS_SQL = _ingest_sql()
+INGEST_VISITS_RESUME_SQL = INGEST_VISITS_SQL
+INGEST_VISITS_RERUN_SQL = f"SELECT {_FIELDS} FROM visits UNION ALL {INGEST_VISITS_SQL}"
+WEEKLY_REFRESH_SQL = orders_mart_sql(f"(SELECT {_FIELDS} FROM visits UNION ALL {INGEST_VISITS_SQL})")
+ORDERS_MART_UPSERT_SQL = WEEKLY_REFRESH_SQL
+
+
+def _list_text(name: str) -> str:
+    kind = _LIST_TYPES[name]
+    if kind == "VARCHAR[]":
+        element = "'''' || x || ''''"
+    elif kind == "TIMESTAMP[]":
+        element = "'''' || strftime(x, '%Y-%m-%d %H:%M:%S') || ''''"
+    else:
+        element = "CAST(x AS VARCHAR)"
+    return f"'[' || array_to_string(list_transform({name}, lambda x: {element}), ',') || ']'"
+
+
+VISIT_BATCH_EXPORT_TSV_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"{_list_text(n)} AS {n}" if n in _LIST_TYPES else f"CAST({n} AS VARCHAR) AS {n}" for n in VISIT_FIELDS
+    )
+    + f" FROM ({INGEST_VISITS_SQL})"
+)
+
+MAILING_STATS_EXPORT_TSV_SQL = (
+    "SELECT " + ", ".join(f"CAST({n} AS VARCHAR) AS {n}" for n in MAILING_STATS_NAMES) + f" FROM ({MAILING_STATS_SQL})"
+)

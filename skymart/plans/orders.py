@@ -235,6 +235,13 @@ _POSITION_CTES = ",\n".join([_VISIT_ROWS, _PURCHASE_ROWS, _FIRST_PURCHASE_ROWS,
 _RUNNING_CTES = ",\n".join([_VISIT_ROWS, _PURCHASE_ROWS, _LINE_ROWS, _RUNNING_PAIR_ROWS])
 
 ORDERS_MART_SQL = f"WITH {_POSITION_CTES}\n{_MART_SELECT}"
+
+
+def orders_mart_sql(source: str) -> str:
+    """The orders mart reference SQL over another relation with the visits columns."""
+    return ORDERS_MART_SQL.replace("SELECT DISTINCT * FROM visits", f"SELECT DISTINCT * FROM {source}")
+
+
 ORDERS_MART_RUNNING_SQL = f"WITH {_RUNNING_CTES}\n{_MART_SELECT}"
 
 
