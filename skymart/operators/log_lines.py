@@ -22,11 +22,13 @@ EMPTY_LIST = "[]"
 
 
 def is_header(fields=VISIT_FIELDS) -> Column:
-    """True for a header line: every field is the prefix plus the field's name."""
-    cond = F.lit(True)
-    for name in fields:
-        cond = cond & F.coalesce(F.col(name) == F.lit(LOG_HEADER_PREFIX + name), F.lit(False))
-    return cond
+    """True for a header line: every field is the prefix plus the field's name.
+
+    Written as one comparison of two arrays, a single predicate for the optimizer to reason about.
+    """
+    line = F.array(*[F.col(n) for n in fields])
+    header = F.array(*[F.lit(LOG_HEADER_PREFIX + n) for n in fields])
+    return F.coalesce(line == header, F.lit(False))
 
 
 def data_lines(log: DataFrame) -> DataFrame:

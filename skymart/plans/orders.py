@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.operators import order_reports as reports
 from skymart.operators import orders as mart_ops
+from skymart.operators import sketches
+from skymart.operators.graphs import connected_groups
 from skymart.operators.visits import (
     POSITION,
     RUNNING,
@@ -173,6 +175,20 @@ def visit_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visit_goals(_distinct(spark, tables_dir))
 
 
+def client_booking_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients linked, directly or through others, by booking keys they share, grouped."""
+    pairs = mart_ops.booked_pairs(_visits(spark, tables_dir))
+    return connected_groups(pairs.select("clientID", "purchase_key"))
+
+
+def approx_clients_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.clients_per_campaign(_visits(spark, tables_dir))
+
+
+def approx_distinct_bookings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.distinct_bookings_by_day(_visits(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the landed `visits` table, written on the flat arrays with explicit
 # unnesting and joins, independent of the Spark plans above.
 _VISIT_ROWS = "v AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM visits))"
