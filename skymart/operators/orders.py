@@ -46,20 +46,24 @@ def booked_pairs(visits: DataFrame, mode: str = POSITION, dedupe: bool = True) -
     return mart_pairs(visits, mode, dedupe).where(F.col("PNR") != F.lit(""))
 
 
-def _first_route(order: Column) -> Column:
-    """Departure and arrival of the least pair by `order`; '' unless that pair is a ticket."""
+def _first_route(order: Column | None) -> Column:
+    """Departure and arrival of the least pair by `order` (any pair when None); '' unless a ticket."""
     route = F.when(F.col("is_ticket"), F.col("product_id")).otherwise(F.lit(""))
-    return F.min_by(F.struct(key_part(route, 1, "-").alias("d"), key_part(route, 2, "-").alias("a")), order)
+    parts = F.struct(key_part(route, 1, "-").alias("d"), key_part(route, 2, "-").alias("a"))
+    return F.first(parts) if order is None else F.min_by(parts, order)
 
 
-def aggregate_mart(pairs: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIES) -> DataFrame:
+def aggregate_mart(
+    pairs: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIES, first_route: str = "least"
+) -> DataFrame:
     """Reduce pairs to one mart row per full booking key.
 
     Counts are of lines per category (case-sensitive); ids, traffic fields, revenue, tariff, trip type,
     date and time are independent maxima (strings by bytes, so '' < 'OW' < 'RT'); the route is that of
-    the first pair by (visitID, purchase position, line position).
+    the first pair by (visitID, purchase position, line position), or of any pair with
+    `first_route="any"`, as an unordered first value would give.
     """
-    order = F.struct("visitID", "purchase_pos", "line_pos")
+    order = F.struct("visitID", "purchase_pos", "line_pos") if first_route == "least" else None
     tariff = F.when(F.col("is_ticket"), F.col("variant")).otherwise(F.lit(""))
     aggregated = pairs.groupBy("purchase_key").agg(
         F.max("visitID").alias("visitID"),

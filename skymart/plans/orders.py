@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skymart.operators import order_reports as reports
 from skymart.operators import orders as mart_ops
 from skymart.operators import sketches
+from skymart.operators.arrival_order import orders_mart_arrival_order as orders_mart_arrival
 from skymart.operators.graphs import connected_groups
 from skymart.operators.visits import (
     POSITION,
@@ -175,6 +176,11 @@ def visit_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visit_goals(_distinct(spark, tables_dir))
 
 
+def orders_mart_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart as the original warehouse query computes it, rows numbered in arrival order."""
+    return orders_mart_arrival(_visits(spark, tables_dir))
+
+
 def client_booking_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients linked, directly or through others, by booking keys they share, grouped."""
     pairs = mart_ops.booked_pairs(_visits(spark, tables_dir))
