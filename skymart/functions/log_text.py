@@ -43,16 +43,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def read_list(c: Column | str, element_type: T.DataType) -> Column:
+    """List text converted to a typed array by `from_json`, before the grammar check."""
+    return F.from_json(_col(c), T.ArrayType(element_type), _JSON_OPTIONS)
+
+
+def list_ok(text: Column | str, parsed: Column | str, element_type: T.DataType) -> Column:
+    """True when `text` is a well-formed list of `element_type` and `parsed` holds every element."""
+    text, parsed = _col(text), _col(parsed)
+    pattern = LIST_PATTERNS[element_type.simpleString()]
+    return F.coalesce(text.rlike(pattern) & parsed.isNotNull() & ~has_null(parsed), F.lit(False))
+
+
+def has_null(arr: Column) -> Column:
+    """True when the array holds a NULL element (sorted ascending, NULLs come first).
+
+    Built from plain array functions, so the expression stays in generated code.
+    """
+    return (F.size(arr) > 0) & F.try_element_at(F.sort_array(arr), F.lit(1)).isNull()
+
+
 def parse_list(c: Column | str, element_type: T.DataType) -> tuple[Column, Column]:
     """(typed array, ok) for list text. `ok` is False for malformed text; the array is then NULL."""
-    c = _col(c)
-    name = element_type.simpleString()
-    pattern = LIST_PATTERNS[name]
-    parsed = F.from_json(c, T.ArrayType(element_type), _JSON_OPTIONS)
-    ok = F.coalesce(
-        c.rlike(pattern) & parsed.isNotNull() & ~F.exists(parsed, lambda x: x.isNull()),
-        F.lit(False),
-    )
+    parsed = read_list(c, element_type)
+    ok = list_ok(c, parsed, element_type)
     return F.when(ok, parsed), ok
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skymart.functions import delete_chars, iso_date, parse_id, parse_list, text_or_empty
+from skymart.functions import delete_chars, iso_date, parse_id, text_or_empty
+from skymart.functions.log_text import list_ok, read_list
 from skymart.schemas import LOG_HEADER_PREFIX, VISIT_FIELDS, VISITS_SCHEMA
 
 LINE_ID = ("part_name", "line_no")
@@ -60,9 +61,21 @@ def typed_fields(log: DataFrame, keep: tuple[str, ...] = LINE_ID) -> DataFrame:
     """Cleaned lines typed into the visits schema, with `failures`: the names of fields that fail.
 
     Ids must be 1 to 20 digits up to 2^64 - 1, the date a real `yyyy-MM-dd` day, and each array a
-    well-formed list of its element type. NULL text in string fields becomes ''.
+    well-formed list of its element type. NULL text in string fields becomes ''. Each list is
+    converted once, in its own projection, and then checked against its text.
     """
     cleaned = clean_text(log)
+    arrays = [f for f in VISITS_SCHEMA.fields if isinstance(f.dataType, T.ArrayType)]
+    # Each conversion is gated on the split id, which makes it nondeterministic: Catalyst then pushes
+    # no filter on the typed result (such as the non-empty test it infers before an explode) below
+    # this projection, which would rewrite the filter in terms of the conversions and parse every
+    # list twice.
+    fence = F.spark_partition_id() >= 0
+    converted = cleaned.select(
+        *keep,
+        *VISIT_FIELDS,
+        *[F.when(fence, read_list(f.name, f.dataType.elementType)).alias(f"_{f.name}") for f in arrays],
+    )
     values, checks = [], []
     for field in VISITS_SCHEMA.fields:
         c = F.col(field.name)
@@ -72,13 +85,15 @@ def typed_fields(log: DataFrame, keep: tuple[str, ...] = LINE_ID) -> DataFrame:
             value = iso_date(c)
             ok = value.isNotNull()
         elif isinstance(field.dataType, T.ArrayType):
-            value, ok = parse_list(c, field.dataType.elementType)
+            parsed = F.col(f"_{field.name}")
+            ok = list_ok(c, parsed, field.dataType.elementType)
+            value = F.when(ok, parsed)
         else:
             value, ok = text_or_empty(c), F.lit(True)
         values.append(value.alias(field.name))
         checks.append(F.when(~ok, F.lit(field.name)))
-    failures = F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("failures")
-    return cleaned.select(*keep, *values, failures)
+    failures = F.array_except(F.array(*checks), F.array(F.lit(None).cast("string"))).alias("failures")
+    return converted.select(*keep, *values, failures)
 
 
 def parsed_lines(log: DataFrame) -> DataFrame:
