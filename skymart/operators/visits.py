@@ -5,8 +5,10 @@ element i of each `products*` array product line i, element g of each `goals*` a
 Positions are 1-based. A product line belongs to the purchase whose key (`purchaseID[j]`) equals the
 line's `productsPurchaseID[i]`.
 
-Every per-line value is computed inside the visit row with higher-order functions before a single
-`inline` generator, so exploded rows carry only their own scalars and never a copy of the arrays.
+Each family is exploded with `posexplode`, and the element values are then read with `element_at`
+in the same generated-code stage; the arrays are dropped before any shuffle, so shuffled rows carry
+only their own scalars. The one exception is the running numbering, which has to enumerate matching
+(purchase, line) pairs in order and does so with array functions inside the visit row.
 """
 
 from __future__ import annotations
@@ -36,26 +38,24 @@ def visit_purchases(visits: DataFrame) -> DataFrame:
 
     Revenue and time arrays shorter than purchaseID read 0 and the epoch.
     """
-    items = F.transform(
-        "purchaseID",
-        lambda key, j0: F.struct(
-            (j0 + 1).alias("purchase_pos"),
-            key.alias("purchase_id"),
-            element_or("purchaseRevenue", j0 + 1, 0.0).alias("revenue"),
-            element_or("purchaseDateTime", j0 + 1, epoch()).alias("purchase_time"),
-            element_or("purchaseAffiliation", j0 + 1, "").alias("affiliation"),
-        ),
+    exploded = visits.select(
+        "visitID",
+        "purchaseRevenue",
+        "purchaseDateTime",
+        "purchaseAffiliation",
+        F.posexplode("purchaseID").alias("j0", "purchase_id"),
     )
-    out = visits.select("visitID", F.inline(items))
-    return out.select(
+    pos = (F.col("j0") + 1).cast("int")
+    time = element_or("purchaseDateTime", pos, epoch())
+    return exploded.select(
         "visitID",
-        "purchase_pos",
+        pos.alias("purchase_pos"),
         "purchase_id",
-        "revenue",
-        "purchase_time",
-        F.to_date("purchase_time").alias("purchase_date"),
-        F.date_format("purchase_time", "HH:mm:ss").alias("purchase_clock"),
-        "affiliation",
+        element_or("purchaseRevenue", pos, 0.0).alias("revenue"),
+        time.alias("purchase_time"),
+        F.to_date(time).alias("purchase_date"),
+        F.date_format(time, "HH:mm:ss").alias("purchase_clock"),
+        element_or("purchaseAffiliation", pos, "").alias("affiliation"),
     )
 
 
@@ -82,32 +82,40 @@ def _purchase_fields(pos: Column) -> list[Column]:
     ]
 
 
+PAIR_ARRAYS = (
+    "purchaseID",
+    "productsCategory1",
+    "productsID",
+    "productsVariant",
+    "productsQuantity",
+    "productsPrice",
+    "purchaseRevenue",
+    "purchaseDateTime",
+)
+
+
 def purchase_lines(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Matched (purchase j, line i) pairs of each visit, with the line's own attributes.
 
     A line pairs with the first position j of its key in purchaseID, so a key repeated in purchaseID
     pairs once. Unmatched lines and purchases give no row. `carry` names visit columns to keep.
     """
-    structs = F.transform(
-        "productsPurchaseID",
-        lambda key, i0: F.struct(
-            (i0 + 1).alias("line_pos"),
-            key.alias("purchase_key"),
-            F.array_position("purchaseID", key).cast("int").alias("purchase_pos"),
-        ),
+    lines = visits.select(
+        "visitID", *carry, *PAIR_ARRAYS, F.posexplode("productsPurchaseID").alias("i0", "purchase_key")
     )
-    matched = F.filter(structs, lambda s: s["purchase_pos"] > 0)
-    pairs = F.transform(
-        matched,
-        lambda s: F.struct(
-            s["purchase_pos"].alias("purchase_pos"),
-            s["line_pos"].alias("line_pos"),
-            s["purchase_key"].alias("purchase_key"),
-            *_line_fields(s["line_pos"]),
-            *_purchase_fields(s["purchase_pos"]),
-        ),
+    matched = lines.withColumn(
+        "purchase_pos", F.array_position("purchaseID", F.col("purchase_key")).cast("int")
+    ).where(F.col("purchase_pos") > 0)
+    line_pos = (F.col("i0") + 1).cast("int")
+    return matched.select(
+        "visitID",
+        *carry,
+        "purchase_pos",
+        line_pos.alias("line_pos"),
+        "purchase_key",
+        *_line_fields(line_pos),
+        *_purchase_fields(F.col("purchase_pos")),
     )
-    return visits.select("visitID", *carry, F.inline(pairs))
 
 
 def running_lines(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -145,57 +153,73 @@ def running_lines(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def product_lines(visits: DataFrame) -> DataFrame:
     """Every product line of every visit, matched or not, with all its attributes."""
-    items = F.transform(
-        "productsCategory1",
-        lambda category, i0: F.struct(
-            (i0 + 1).alias("line_pos"),
-            element_or("productsBrand", i0 + 1, "").alias("brand"),
-            category.alias("category"),
-            element_or("productsCategory2", i0 + 1, "").alias("category2"),
-            element_or("productsID", i0 + 1, "").alias("product_id"),
-            element_or("productsName", i0 + 1, "").alias("name"),
-            element_or("productsVariant", i0 + 1, "").alias("variant"),
-            element_or("productsPurchaseID", i0 + 1, "").alias("purchase_key"),
-            element_or("productsPrice", i0 + 1, 0.0).alias("price"),
-            element_or("productsQuantity", i0 + 1, F.lit(0).cast("long")).alias("quantity"),
-            F.coalesce(
-                F.array_contains("purchaseID", element_or("productsPurchaseID", i0 + 1, "")), F.lit(False)
-            ).alias("matched"),
-        ),
+    exploded = visits.select(
+        "visitID",
+        "purchaseID",
+        "productsBrand",
+        "productsCategory2",
+        "productsID",
+        "productsName",
+        "productsVariant",
+        "productsPurchaseID",
+        "productsPrice",
+        "productsQuantity",
+        F.posexplode("productsCategory1").alias("i0", "category"),
+    )
+    pos = (F.col("i0") + 1).cast("int")
+    key = element_or("productsPurchaseID", pos, "")
+    return exploded.select(
+        "visitID",
+        pos.alias("line_pos"),
+        element_or("productsBrand", pos, "").alias("brand"),
+        "category",
+        element_or("productsCategory2", pos, "").alias("category2"),
+        element_or("productsID", pos, "").alias("product_id"),
+        element_or("productsName", pos, "").alias("name"),
+        element_or("productsVariant", pos, "").alias("variant"),
+        key.alias("purchase_key"),
+        element_or("productsPrice", pos, 0.0).alias("price"),
+        element_or("productsQuantity", pos, F.lit(0).cast("long")).alias("quantity"),
+        F.coalesce(F.array_contains("purchaseID", key), F.lit(False)).alias("matched"),
     )
-    return visits.select("visitID", F.inline(items))
 
 
 def unmatched_lines(visits: DataFrame) -> DataFrame:
     """Product lines whose key equals no purchase key of their own visit."""
-    items = F.transform(
-        "productsPurchaseID",
-        lambda key, i0: F.struct(
-            (i0 + 1).alias("line_pos"),
-            key.alias("purchase_key"),
-            element_or("productsCategory1", i0 + 1, "").alias("category"),
-            element_or("productsID", i0 + 1, "").alias("product_id"),
-            F.coalesce(F.array_contains("purchaseID", key), F.lit(False)).alias("matched"),
-        ),
+    exploded = visits.select(
+        "visitID",
+        "purchaseID",
+        "productsCategory1",
+        "productsID",
+        F.posexplode("productsPurchaseID").alias("i0", "purchase_key"),
+    )
+    pos = (F.col("i0") + 1).cast("int")
+    unmatched = exploded.where(~F.coalesce(F.array_contains("purchaseID", F.col("purchase_key")), F.lit(False)))
+    return unmatched.select(
+        "visitID",
+        pos.alias("line_pos"),
+        "purchase_key",
+        element_or("productsCategory1", pos, "").alias("category"),
+        element_or("productsID", pos, "").alias("product_id"),
     )
-    unmatched = F.filter(items, lambda s: ~s["matched"])
-    return visits.select("visitID", F.inline(unmatched)).drop("matched")
 
 
 def visit_goals(visits: DataFrame) -> DataFrame:
     """One row per goal reach of each visit, with the visit's date and traffic source."""
-    items = F.transform(
-        "goalsID",
-        lambda goal, g0: F.struct(
-            (g0 + 1).alias("goal_pos"),
-            goal.alias("goal_id"),
-            element_or("goalsSerialNumber", g0 + 1, F.lit(0).cast("long")).alias("serial"),
-        ),
+    exploded = visits.select(
+        "visitID",
+        "goalsSerialNumber",
+        "date",
+        "lastsignTrafficSource",
+        F.posexplode("goalsID").alias("g0", "goal_id"),
     )
-    return visits.select(
+    pos = (F.col("g0") + 1).cast("int")
+    return exploded.select(
         "visitID",
-        F.inline(items),
-        F.col("date"),
+        pos.alias("goal_pos"),
+        "goal_id",
+        element_or("goalsSerialNumber", pos, F.lit(0).cast("long")).alias("serial"),
+        "date",
         F.coalesce("lastsignTrafficSource", F.lit("")).alias("traffic_source"),
     )
 
