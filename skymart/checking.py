@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same Parquet tables.
+"""Comparing a Spark result with expected-result SQL run by DuckDB over the same Parquet tables.
 
 Rows are compared as multisets after normalising values (decimals to integers, floats rounded,
 lists and structs recursively), so row order and partitioning do not matter.
@@ -55,7 +55,7 @@ def duckdb_rows(sql: str, tables_dir: str, tables: list[str]):
 
 
 def differences(df: DataFrame, sql: str, tables_dir: str, tables: list[str], digits: int = 6) -> dict:
-    """Columns and multiset differences between a Spark result and reference SQL (empty when equal)."""
+    """Columns and multiset differences between a Spark result and expected-result SQL (empty when equal)."""
     columns, expected = duckdb_rows(sql, tables_dir, tables)
     got = normalised_rows(df.collect(), digits)
     want = normalised_rows(expected, digits)

@@ -1,6 +1,6 @@
-"""The orders mart exactly as the original warehouse query computes it, rows taken in arrival order.
+"""The orders mart built by running counts over each visit's rows, taken in arrival order.
 
-That query numbers a visit's exploded purchases and its matched (purchase, line) rows with running
+This formulation numbers a visit's exploded purchases and its matched (purchase, line) rows with running
 counts over all rows of the visit id, in whatever order they arrive, and reads revenue, time and the
 product attributes at those running numbers. Repeated rows of a visit id are not removed: each copy
 continues the numbering where the previous one stopped, so later copies read past the ends of their
@@ -39,7 +39,7 @@ def _local_pairs():
 
 
 def arrival_pairs(visits: DataFrame) -> DataFrame:
-    """Matched pairs numbered as the running counts of the original query number them."""
+    """Matched pairs numbered by running counts over all rows of their visit id."""
     fields = [*VISIT_FIELDS]
     versions = visits.select(*fields).groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
     versions = versions.withColumns(

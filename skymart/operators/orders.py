@@ -108,7 +108,7 @@ def orders_mart(
     """The orders mart over `visits`.
 
     `mode` chooses how a pair's product attributes are read: `position` (each line's own position)
-    or `running` (the arrival-order numbering of the original warehouse query, kept for comparison).
+    or `running` (a running count of pairs in arrival order, kept to compare with marts built so).
     With `dedupe`, repeated visits rows count once; pass False for a table deduplicated at load.
     """
     return aggregate_mart(booked_pairs(visits, mode, dedupe), categories)

@@ -122,8 +122,8 @@ def running_lines(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every (purchase j, line i) pair with equal keys, numbered k = 1, 2, ... in (j, i) order.
 
     Each position of a repeated key pairs. The line attributes are read at position k of the product
-    arrays rather than at i: the arrival-order numbering of the original warehouse query, which reads
-    the wrong product when lines are not grouped in purchase order.
+    arrays rather than at i: a running count in arrival order, which reads the wrong product when
+    lines are not grouped in purchase order. It is kept to compare with marts built that way.
     """
     lines = F.transform("productsPurchaseID", lambda key, i0: F.struct(key.alias("key"), (i0 + 1).alias("i")))
     ordered = F.flatten(

@@ -205,7 +205,7 @@ def mailing_stats_export_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tsv(spark, path, list(MAILING_STATS_NAMES))
 
 
-# Reference SQL (DuckDB) over the landed `visit_log` and `visits` tables.
+# Expected results as DuckDB SQL over the landed `visit_log` and `visits` tables.
 _HEADER = " AND ".join(f"coalesce({n} = 'ym:s:{n}', false)" for n in VISIT_FIELDS)
 _FIELDS = ", ".join(VISIT_FIELDS)
 _DATA = f"(SELECT * FROM visit_log WHERE NOT ({_HEADER}))"

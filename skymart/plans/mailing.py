@@ -146,7 +146,7 @@ def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed `mailing_report` and `campaign_lookup` tables.
+# Expected results as DuckDB SQL over the landed `mailing_report` and `campaign_lookup` tables.
 def _clean(c: str) -> str:
     return f"coalesce(replace(replace({c}, chr(13), ''), chr(10), ''), '')"
 

@@ -177,7 +177,7 @@ def visit_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_mart_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mart as the original warehouse query computes it, rows numbered in arrival order."""
+    """The mart built by running counts over each visit's rows in arrival order, copies included."""
     return orders_mart_arrival(_visits(spark, tables_dir))
 
 
@@ -195,7 +195,7 @@ def approx_distinct_bookings_by_day(spark: SparkSession, tables_dir: str) -> Dat
     return sketches.distinct_bookings_by_day(_visits(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the landed `visits` table, written on the flat arrays with explicit
+# Expected results as DuckDB SQL over the landed `visits` table, written on the flat arrays with explicit
 # unnesting and joins, independent of the Spark plans above.
 _VISIT_ROWS = "v AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM visits))"
 _PURCHASE_ROWS = """p AS (
@@ -260,7 +260,7 @@ ORDERS_MART_SQL = f"WITH {_POSITION_CTES}\n{_MART_SELECT}"
 
 
 def orders_mart_sql(source: str) -> str:
-    """The orders mart reference SQL over another relation with the visits columns."""
+    """The orders mart expected-result SQL over another relation with the visits columns."""
     return ORDERS_MART_SQL.replace("SELECT DISTINCT * FROM visits", f"SELECT DISTINCT * FROM {source}")
 
 

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on sf0.01 and on the tables with nulls and repeats."""
+"""Each job against its expected-result DuckDB SQL, on sf0.01 and on the tables with nulls and repeats."""
 
 import pytest
 
@@ -69,7 +69,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_sf001(spark, sf01, module, name):
+def test_matches_expected_sql_sf001(spark, sf01, module, name):
     df = getattr(module, name)(spark, sf01)
     assert differences(df, getattr(module, name.upper() + "_SQL"), sf01, TABLES) == {}
 
@@ -78,6 +78,6 @@ ODD_CASES = [c for c in CASES if c[1] not in ("ingest_visits_rerun", "visit_batc
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
-def test_matches_reference_sql_odd_rows(spark, odd, module, name):
+def test_matches_expected_sql_odd_rows(spark, odd, module, name):
     df = getattr(module, name)(spark, odd)
     assert differences(df, getattr(module, name.upper() + "_SQL"), odd, TABLES) == {}

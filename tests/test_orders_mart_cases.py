@@ -133,8 +133,8 @@ def test_repeated_visit_rows_count_once(spark):
     assert len(mart) == 1 and (mart[0]["ticket"], mart[0]["seat"]) == (1, 1)
 
 
-def _reference_running_counts(rows):
-    """Brute force of the original query's running counts over copies, for one visit id."""
+def _running_counts_brute_force(rows):
+    """Brute force of running counts over the copies of one visit id, in arrival order."""
     purchases = [(r, j) for r in rows for j in range(len(r["purchaseID"]))]
     out = []
     for n, (r, j) in enumerate(purchases, start=1):
@@ -153,7 +153,7 @@ def _reference_running_counts(rows):
 def test_arrival_order_reads_past_the_end_for_copies(spark):
     rows = [visit(1, ["A"], ["A:ticket:AA-BB:ECO", "A:seat:s:", "A:meal:m:"])] * 2
     mart = orders_mart_arrival_order(make_visits(spark, rows)).collect()
-    pairs = _reference_running_counts(rows)
+    pairs = _running_counts_brute_force(rows)
     expected = {c: sum(1 for _, cat, _ in pairs if cat == c) for c in ("ticket", "seat", "meal")}
     assert len(mart) == 1
     assert {c: mart[0][c] for c in expected} == expected
