@@ -43,6 +43,11 @@ def visits_table(spark: SparkSession, tables_dir: str, location: str | None = No
     )
 
 
+def stored_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored visits table as its readers see it."""
+    return visits_table(spark, tables_dir).read(spark)
+
+
 def log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_ops.data_lines(_log(spark, tables_dir)).select(*log_ops.LINE_ID, *VISIT_FIELDS)
 
@@ -213,6 +218,8 @@ _DATE = "CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try
 
 LOG_SCAN_SQL = f"SELECT part_name, line_no, {_FIELDS} FROM {_DATA}"
 
+STORED_VISITS_SQL = f"SELECT {_FIELDS} FROM visits"
+
 LOG_PURCHASE_VISITS_SQL = (
     f"SELECT part_name, line_no, {_FIELDS} FROM {_DATA} WHERE purchaseID IS DISTINCT FROM '[]'"
 )

@@ -19,6 +19,9 @@ LOG_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in VISIT_
 def read_log_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """All lines of all parts, with `part_name` and `line_no`, fields as text (empty fields as '').
 
+    `part_name` is the part's file name, or the folder value when parts are stored as
+    `part_name=<name>/` folders.
+
     Line numbers come from each file split's start offset and the row order within the split: a
     per-split count, summed over the earlier splits of the same part, gives every line its number
     without gathering a part in one task.
@@ -34,11 +37,16 @@ def read_log_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(paths)
-        .select(
-            F.col("_metadata.file_name").alias("part_name"),
+    )
+    folder_part = F.regexp_extract(F.col("_metadata.file_path"), r"/part_name=([^/]+)/[^/]*$", 1)
+    lines = (
+        lines.select(
+            F.when(folder_part != "", F.url_decode(folder_part))
+            .otherwise(F.col("_metadata.file_name"))
+            .alias("part_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            *VISIT_FIELDS,
+            *[F.col(n) for n in VISIT_FIELDS],
         )
     )
     in_split = F.col("row_id") - F.min("row_id").over(Window.partitionBy("part_name", "block_start"))

@@ -9,6 +9,11 @@ from skymart.operators.mailing import report_text
 from skymart.schemas import REPORT_COLUMNS
 
 
+# A null marker that report text never holds: only an unquoted empty field then reads as NULL, and a
+# quoted empty field ("") as ''. With the default marker '' both would read as NULL.
+NO_NULL_MARKER = "\u0001"
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """The report's 37 columns as text, nothing inferred.
 
@@ -37,8 +42,8 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("nullValue", None)
         .option("emptyValue", "")
+        .option("nullValue", NO_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
