@@ -199,6 +199,30 @@ def route_passengers(pairs: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue(pairs: DataFrame) -> DataFrame:
+    """Per product category and month of purchase: matched lines, quantity, line revenue, bookings.
+
+    Line revenue is price times quantity of each matched line; bookings are distinct keys, counted by
+    a first aggregation on (category, month, key).
+    """
+    lines = pairs.select(
+        "category",
+        F.trunc(F.to_date("purchase_time"), "month").alias("month"),
+        "purchase_key",
+        "quantity",
+        (F.col("price") * F.col("quantity")).alias("line_revenue"),
+    )
+    per_key = lines.groupBy("category", "month", "purchase_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("line_revenue").alias("revenue")
+    )
+    return per_key.groupBy("category", "month").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("bookings"),
+    )
+
+
 def ticket_routes(visits: DataFrame) -> DataFrame:
     """Every purchased ticket line with its route parts, tariff and round-trip type."""
     pairs = purchase_lines(visits).where(F.col("is_ticket"))

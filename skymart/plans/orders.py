@@ -111,6 +111,11 @@ def route_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.route_passengers(mart_ops.booked_pairs(_visits(spark, tables_dir)))
 
 
+def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue of booked purchases per product category and month."""
+    return reports.category_revenue(mart_ops.booked_pairs(_visits(spark, tables_dir)))
+
+
 def mart_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = _visits(spark, tables_dir)
     return reports.mart_mode_differences(
@@ -345,6 +350,11 @@ SELECT pid AS route, var AS tariff, CAST(sum(qty) AS BIGINT) AS passengers, coun
   count(DISTINCT lkey) AS bookings
 FROM pairs WHERE pnr <> '' AND cat = 'ticket' GROUP BY pid, var"""
 
+CATEGORY_REVENUE_SQL = f"""WITH {_POSITION_CTES}
+SELECT cat AS category, CAST(date_trunc('month', ptime) AS DATE) AS month, count(*) AS lines,
+  CAST(sum(qty) AS BIGINT) AS quantity, sum(price * qty) AS revenue, count(DISTINCT lkey) AS bookings
+FROM pairs WHERE pnr <> '' GROUP BY 1, 2"""
+
 MART_MODE_DIFFERENCES_SQL = (
     f"WITH a AS ({ORDERS_MART_SQL}),\nb AS ({ORDERS_MART_RUNNING_SQL})\n"
     "SELECT PaymentID, PNR, LastName, columns FROM (SELECT a.PaymentID, a.PNR, a.LastName, concat_ws(',', "

@@ -22,6 +22,7 @@ CASES = [
     (orders, "multi_visit_purchases"),
     (orders, "route_passengers"),
     (orders, "mart_mode_differences"),
+    (orders, "category_revenue"),
     (orders, "visit_purchases"),
     (orders, "purchase_lines"),
     (orders, "line_ordinal_running"),
