@@ -165,3 +165,19 @@ def test_tsv_export_round_trip_with_escapes(spark, tmp_path):
     assert "\r" not in text and text.splitlines()[0] == "v1\tv2\tv3\tv4\tv5"
     back = read_tsv(spark, path, list(df.columns)).collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_line_numbers_hold_when_a_part_is_split_across_tasks(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = ["\t".join(x or "" for x in line(i)) for i in range(4000)]
+    (folder / "part-big.tsv").write_text("\t".join(HEADER) + "\n" + "\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
+        df = read_log_parts(spark, str(folder))
+        got = sorted((r["line_no"], r["visitID"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(0, HEADER[2])] + [(i + 1, str(i)) for i in range(4000)]

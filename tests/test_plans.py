@@ -38,3 +38,17 @@ def test_modes_agree_on_well_ordered_visits(spark):
     a = normalised_rows(orders_mart(visits, "position").collect())
     b = normalised_rows(orders_mart(visits, "running").collect())
     assert a == b
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    # Made-up visits: one booking key is carried by a third of them, as a test booking would be.
+    from test_orders_mart_cases import visit
+
+    rows = [visit(i, ["A"] if i % 3 == 0 else [f"pay{i}&PNR{i}&N"], ["A:ticket:AA-BB:ECO"] if i % 3 == 0 else [f"pay{i}&PNR{i}&N:seat:s:"]) for i in range(300)]
+    visits = make_visits(spark, rows).repartition(6)
+    mart = orders_mart(visits)
+    plan = plan_text(mart)
+    shuffle = plan.index("Exchange hashpartitioning(purchase_key")
+    assert "partial_count" in plan[shuffle:] or "partial_max" in plan[shuffle:]
+    hot = [r for r in mart.collect() if r["PaymentID"] == "payA"]
+    assert len(hot) == 1 and hot[0]["ticket"] == 100
