@@ -4,10 +4,13 @@ from skymart.functions.arrays import epoch, element_or
 from skymart.functions.keys import key_part, reverse_route, trip_type
 from skymart.functions.text import blank, clean_text, delete_chars, text_or_empty
 from skymart.functions.dates import (
+    clock_text,
     day_first_date,
     day_first_minute,
     fail_if_null,
     iso_date,
+    minute_text,
+    second_text,
 )
 from skymart.functions.numbers import counter_value, decimal_number
 from skymart.functions.log_text import (
@@ -20,6 +23,7 @@ __all__ = [
     "epoch",
     "array_text",
     "blank",
+    "clock_text",
     "clean_text",
     "counter_value",
     "day_first_date",
@@ -30,6 +34,8 @@ __all__ = [
     "fail_if_null",
     "iso_date",
     "key_part",
+    "minute_text",
+    "second_text",
     "parse_id",
     "parse_list",
     "reverse_route",

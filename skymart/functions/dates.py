@@ -46,3 +46,21 @@ def fail_if_null(parsed: Column, original: Column | str, what: str) -> Column:
     original = _col(original)
     message = F.concat(F.lit(f"invalid {what}: "), F.coalesce(original, F.lit("NULL")))
     return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def clock_text(ts: Column | str) -> Column:
+    """`HH:mm:ss` of a wall-clock timestamp, read from its fields, so no session time zone applies."""
+    ts = _col(ts)
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+
+
+def minute_text(ts: Column | str) -> Column:
+    """`yyyy-MM-dd HH:mm` of a wall-clock timestamp, independent of the session time zone."""
+    ts = _col(ts)
+    return F.concat(F.to_date(ts).cast("string"), F.format_string(" %02d:%02d", F.hour(ts), F.minute(ts)))
+
+
+def second_text(ts: Column | str) -> Column:
+    """`yyyy-MM-dd HH:mm:ss` of a wall-clock timestamp, independent of the session time zone."""
+    ts = _col(ts)
+    return F.concat(F.to_date(ts).cast("string"), F.lit(" "), clock_text(ts))

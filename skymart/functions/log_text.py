@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymart.functions.dates import second_text
+
 _QUOTED = r"'(?:[^'\\]|\\.)*'"
 _INTEGER = r"-?\d+"
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -116,7 +118,7 @@ def array_text(arr: Column, element_type: T.DataType, escape: bool = True) -> Co
         )
     elif isinstance(element_type, T.TimestampNTZType):
         body = F.transform(
-            arr, lambda x: F.concat(F.lit("'"), F.date_format(x, "yyyy-MM-dd HH:mm:ss"), F.lit("'"))
+            arr, lambda x: F.concat(F.lit("'"), second_text(x), F.lit("'"))
         )
     else:
         body = F.transform(arr, lambda x: x.cast("string"))

@@ -24,6 +24,7 @@ from skymart.functions import (
     day_first_minute,
     decimal_number,
     fail_if_null,
+    minute_text,
 )
 from skymart.operators.joins import bounded_broadcast, require_unique
 from skymart.schemas import (
@@ -79,7 +80,7 @@ def report_date(text: Column | str) -> Column:
 def start_minute(text: Column | str) -> Column:
     """The start time as 'yyyy-MM-dd HH:mm'; '' when blank; an invalid time raises an error."""
     parsed = fail_if_null(day_first_minute(text), text, "report start time")
-    return F.when(blank(text), F.lit("")).otherwise(F.date_format(parsed, "yyyy-MM-dd HH:mm"))
+    return F.when(blank(text), F.lit("")).otherwise(minute_text(parsed))
 
 
 def report_dates(report: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions import key_part
+from skymart.functions import clock_text, key_part
 from skymart.operators.visits import (
     POSITION,
     RUNNING,
@@ -75,7 +75,7 @@ def aggregate_mart(
         F.max(tariff).alias("tariff"),
         F.max("trip").alias("type"),
         F.max(F.to_date("purchase_time")).alias("purchaseDate"),
-        F.max(F.date_format("purchase_time", "HH:mm:ss")).alias("purchaseTime"),
+        F.max(clock_text("purchase_time")).alias("purchaseTime"),
     )
     out = with_key_parts(aggregated).select(
         "visitID",

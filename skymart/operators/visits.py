@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions import epoch, element_or, key_part, trip_type
+from skymart.functions import clock_text, element_or, epoch, key_part, trip_type
 from skymart.schemas import TICKET, VISIT_FIELDS
 
 POSITION = "position"
@@ -54,7 +54,7 @@ def visit_purchases(visits: DataFrame) -> DataFrame:
         element_or("purchaseRevenue", pos, 0.0).alias("revenue"),
         time.alias("purchase_time"),
         F.to_date(time).alias("purchase_date"),
-        F.date_format(time, "HH:mm:ss").alias("purchase_clock"),
+        clock_text(time).alias("purchase_clock"),
         element_or("purchaseAffiliation", pos, "").alias("affiliation"),
     )
 

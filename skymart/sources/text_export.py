@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymart.functions.dates import second_text
 from skymart.functions.log_text import array_text, escape_tsv, unescape_tsv
 
 
@@ -29,7 +30,7 @@ def text_columns(df: DataFrame, escape_quotes: bool = False) -> DataFrame:
         elif isinstance(t, T.StringType):
             text = escape_tsv(c, quote=escape_quotes)
         elif isinstance(t, T.TimestampNTZType):
-            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            text = second_text(c)
         else:
             text = c.cast("string")
         cols.append(F.coalesce(text, F.lit("")).alias(field.name))

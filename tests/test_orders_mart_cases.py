@@ -158,3 +158,16 @@ def test_arrival_order_reads_past_the_end_for_copies(spark):
     assert len(mart) == 1
     assert {c: mart[0][c] for c in expected} == expected
     assert mart[0]["Revenue"] == max(r for _, _, r in pairs)
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+    gap = dt.datetime(2024, 3, 10, 2, 30, 0)
+    visits = make_visits(spark, [visit(1, ["A"], ["A:ticket:AA-BB:ECO"], times=[gap])])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = orders_mart(visits).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row["purchaseDate"], row["purchaseTime"]) == (dt.date(2024, 3, 10), "02:30:00")
