@@ -1,11 +1,13 @@
 """Connected groups of visitors linked by shared booking keys.
 
 Clients and booking keys form a bipartite graph. Each client starts labelled with its own id; every
-round gives each key the least label of its clients and each client the least label of its keys,
-until no label changes. The labels are then the least client id of each connected group. Every round
-is two partial `min` aggregations and two joins (a key shared by very many clients is a skewed join
-key, which adaptive execution splits); lineage is cut by checkpointing each round's labels to the
-session's shared checkpoint folder.
+round gives each key the least label of its clients and each client the least label of its keys, and
+then lets each client jump to the label of the client its label names (pointer jumping), which cuts
+the number of rounds from the groups' diameter to about its logarithm. Rounds stop when no label
+changes; the labels are then the least client id of each connected group. Every round is two
+partial `min` aggregations and three joins (a key shared by very many clients, or the label of a
+very large group, is a skewed join key, which adaptive execution splits); lineage is cut by
+checkpointing each round's labels to the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ def connected_groups(edges: DataFrame, node: str = "clientID", link: str = "purc
     for _ in range(MAX_ROUNDS):
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
         proposed = edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("proposed"))
+        step = labels.join(proposed, node, "left").select(
+            node, "label", F.least("label", F.coalesce("proposed", "label")).alias("step")
+        )
+        hop = labels.select(F.col(node).alias("via"), F.col("label").alias("via_label"))
         updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("proposed", "label")).alias("new_label"), "label")
+            step.join(hop, step["step"] == hop["via"], "left")
+            .select(node, "label", F.least("step", F.coalesce("via_label", "step")).alias("new_label"))
             .checkpoint()
         )
         changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
