@@ -25,16 +25,18 @@ def read_jdbc(
     if (query is None) == (table is None):
         raise ValueError("give exactly one of query and table")
     reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
-    reader = reader.option("dbtable", table) if table else reader.option("query", query)
     if partition_column:
-        if table is None:
-            reader = reader.option("dbtable", f"({query}) AS q").option("query", None)
+        reader = reader.option("dbtable", table or f"({query}) AS q")
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(partitions or 1))
         )
+    elif table:
+        reader = reader.option("dbtable", table)
+    else:
+        reader = reader.option("query", query)
     return reader.load()
 
 
