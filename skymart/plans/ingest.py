@@ -150,17 +150,25 @@ def ingest_visits_resume(
     return _appended(spark, table, [b for b in (first.batch, second.batch) if b])
 
 
-def weekly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The weekly chain: append new purchase visits, then rebuild the orders mart over all visits.
+def weekly_job(
+    log: DataFrame, visits: AppendTable, mart: SnapshotTable, as_of: dt.date, reject_dir: str
+) -> DataFrame:
+    """The weekly chain on given tables: append new purchase visits, then rebuild the orders mart.
 
     The mart is rebuilt only when the load succeeded (a failed load raises before it) and replaced as
-    a new committed version.
+    a new committed version, ordered by visitID.
     """
+    spark = log.sparkSession
+    ingest_ops.ingest_visits(visits, log, as_of, reject_dir)
+    mart.replace(mart_over(visits.read(spark)), sort_key="visitID")
+    return mart.read(spark, key=MART_KEY)
+
+
+def weekly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The weekly chain over the landed tables, writing into fresh folders of the shared folder."""
     table = visits_table(spark, tables_dir)
-    run_ingest(spark, table, _log(spark, tables_dir), as_of)
-    mart_table = SnapshotTable(run_folder(spark, "orders_mart"))
-    mart_table.replace(mart_over(table.read(spark)), sort_key="visitID")
-    return mart_table.read(spark, key=MART_KEY)
+    mart = SnapshotTable(run_folder(spark, "orders_mart"))
+    return weekly_job(_log(spark, tables_dir), table, mart, as_of, f"{table.location}_rejects")
 
 
 def batch_keys(batch: DataFrame) -> DataFrame:

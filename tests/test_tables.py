@@ -47,3 +47,28 @@ def test_append_table_reads_seeds_and_batches(spark, tmp_path):
     table.append(spark.createDataFrame([("b", 2)], "k string, v long"), sort_key="k")
     assert rows(table.read(spark)) == [("a", 1), ("b", 2), ("s", 0)]
     assert rows(table.read_batch(spark, first)) == [("a", 1)]
+
+
+def test_weekly_entry_point_loads_then_rebuilds(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from skymart.cli import main
+    from skymart.checking import differences
+    from skymart.plans.ingest import WEEKLY_REFRESH_SQL
+    from skymart.schemas import MART_KEY
+
+    tables = f"{data_dir}/sf0.01"
+    args = [
+        "weekly",
+        "--log", f"{tables}/visit_log.parquet",
+        "--visits", str(tmp_path / "visits"),
+        "--visits-seed", f"{tables}/visits.parquet",
+        "--mart", str(tmp_path / "mart"),
+        "--rejects", str(tmp_path / "rejects"),
+        "--as-of", dt.date(2024, 10, 13).isoformat(),
+    ]
+    main(args)
+    mart = SnapshotTable(str(tmp_path / "mart")).read(spark, key=MART_KEY)
+    assert differences(mart, WEEKLY_REFRESH_SQL, tables, ["visits", "visit_log"]) == {}
+    main(args)
+    assert len(AppendTable(str(tmp_path / "visits"), mart.schema).batches(spark)) == 1
