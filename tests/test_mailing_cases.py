@@ -141,3 +141,76 @@ def test_near_misses_match_brute_force(spark, data_dir):
         if _normal(n) == _normal(entry)
     }
     assert got == expected and expected
+
+
+def test_problem_list_per_row(spark):
+    rows = report(
+        spark,
+        [
+            {"ReportDate": "", "ReportMessageName": None, "ReportStartDate": "  "},
+            {"ReportDate": "31.02.2024", "ReportStartDate": "1.3.2024 25:00", "ReportSends": "2.5"},
+            {"ReportMessageName": "two\nlines", "ReportOpens": "abc", "ReportClicks": ""},
+            {},
+        ],
+    )
+    found = sorted((r["report_date"], r["problem"], r["field"]) for r in ops.report_problems(rows).collect())
+    blanks = ("ReportDelivered", "ReportOpens", "ReportClicks", "ReportUnsubscribes")
+    expected = (
+        [("", "bad_date", "ReportDate"), ("", "blank_start", "ReportStartDate"), ("", "blank_name", "ReportMessageName")]
+        + [("", "blank_counter", c) for c in blanks]
+        + [
+            ("31.02.2024", "bad_date", "ReportDate"),
+            ("31.02.2024", "bad_start", "ReportStartDate"),
+            ("31.02.2024", "fraction_counter", "ReportSends"),
+            ("31.02.2024", "blank_name", "ReportMessageName"),
+        ]
+        + [("31.02.2024", "blank_counter", c) for c in blanks]
+        + [("02.03.2024", "line_break", "ReportMessageName"), ("02.03.2024", "bad_counter", "ReportOpens")]
+        + [("02.03.2024", "blank_counter", c) for c in ("ReportDelivered", "ReportClicks", "ReportUnsubscribes")]
+        + [("02.03.2024", "blank_name", "ReportMessageName")]
+        + [("02.03.2024", "blank_counter", c) for c in blanks]
+    )
+    assert found == sorted(expected)
+
+
+def test_mailing_stream_restarts_without_repeating_rows(spark, lookup, tmp_path):
+    from skymart.schemas import MAILING_STATS_SCHEMA
+    from skymart.sources.tables import AppendTable
+    from skymart.streaming.mailing_stats import start_mailing_stats
+
+    folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "cp")
+    table = AppendTable(str(tmp_path / "stats"), MAILING_STATS_SCHEMA)
+    first = report(spark, [{"ReportMessageName": "Boarding notice"}, {}])
+    later = report(spark, [{"ReportMessageName": "🎈 Акция"}, {}])
+
+    def run(schema):
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        query = start_mailing_stats(rows, lookup, table, checkpoint, AS_OF)
+        query.processAllAvailable()
+        query.stop()
+
+    first.write.mode("append").parquet(folder)
+    run(first.schema)
+    later.write.mode("append").parquet(folder)
+    run(first.schema)
+    names = sorted(r["mailing_name"] for r in table.read(spark).collect())
+    assert names == ["", "", "Boarding notice", "🎈 Акция"]
+
+
+def test_daily_entry_point(spark, data_dir, tmp_path):
+    from skymart.cli import main
+    from skymart.checking import differences
+    from skymart.plans.mailing import MAILING_STATS_SQL
+
+    tables = f"{data_dir}/sf0.01"
+    main(
+        [
+            "mailing-stats",
+            "--report", f"{tables}/mailing_report.parquet",
+            "--lookup", f"{tables}/campaign_lookup.parquet",
+            "--stats", str(tmp_path / "stats"),
+            "--as-of", "2024-10-13",
+        ]
+    )
+    stats = SnapshotTable(str(tmp_path / "stats")).read(spark)
+    assert differences(stats, MAILING_STATS_SQL, tables, ["mailing_report", "campaign_lookup"]) == {}
