@@ -355,6 +355,13 @@ SELECT cat AS category, CAST(date_trunc('month', ptime) AS DATE) AS month, count
   CAST(sum(qty) AS BIGINT) AS quantity, sum(price * qty) AS revenue, count(DISTINCT lkey) AS bookings
 FROM pairs WHERE pnr <> '' GROUP BY 1, 2"""
 
+CLIENT_BOOKING_GROUPS_SQL = f"""WITH RECURSIVE {_POSITION_CTES},
+e AS (SELECT DISTINCT clientID AS c, lkey AS k FROM pairs WHERE pnr <> ''),
+link AS (SELECT DISTINCT a.c AS a, b.c AS b FROM e a JOIN e b ON a.k = b.k),
+reach(a, b) AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach r JOIN link l ON r.b = l.a),
+g AS (SELECT a AS clientID, min(b) AS group_id FROM reach GROUP BY a)
+SELECT clientID, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
 MART_MODE_DIFFERENCES_SQL = (
     f"WITH a AS ({ORDERS_MART_SQL}),\nb AS ({ORDERS_MART_RUNNING_SQL})\n"
     "SELECT PaymentID, PNR, LastName, columns FROM (SELECT a.PaymentID, a.PNR, a.LastName, concat_ws(',', "

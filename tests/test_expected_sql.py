@@ -23,6 +23,7 @@ CASES = [
     (orders, "route_passengers"),
     (orders, "mart_mode_differences"),
     (orders, "category_revenue"),
+    (orders, "client_booking_groups"),
     (orders, "visit_purchases"),
     (orders, "purchase_lines"),
     (orders, "line_ordinal_running"),
