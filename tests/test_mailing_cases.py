@@ -214,3 +214,13 @@ def test_daily_entry_point(spark, data_dir, tmp_path):
     )
     stats = SnapshotTable(str(tmp_path / "stats")).read(spark)
     assert differences(stats, MAILING_STATS_SQL, tables, ["mailing_report", "campaign_lookup"]) == {}
+
+
+def test_lookup_with_a_repeated_name_is_rejected(spark):
+    # Made-up lookup rows: one mailing name mapped to two campaigns.
+    twice = spark.createDataFrame(
+        [("Boarding notice", "boarding", True), ("Boarding notice", "other", False)],
+        "mailing_name string, utm_campaign string, transactional boolean",
+    )
+    with pytest.raises(ValueError, match="repeated keys"):
+        ops.mailing_stats(report(spark, [{}]), twice, AS_OF)

@@ -72,3 +72,12 @@ def test_weekly_entry_point_loads_then_rebuilds(spark, data_dir, tmp_path):
     assert differences(mart, WEEKLY_REFRESH_SQL, tables, ["visits", "visit_log"]) == {}
     main(args)
     assert len(AppendTable(str(tmp_path / "visits"), mart.schema).batches(spark)) == 1
+
+
+def test_jdbc_read_needs_exactly_one_of_table_and_query(spark):
+    from skymart.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:", query="select 1", table="t")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:")
