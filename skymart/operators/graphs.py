@@ -1,13 +1,12 @@
-"""Connected groups of visitors linked by shared booking keys.
-
-Clients and booking keys form a bipartite graph. Each client starts labelled with its own id; every
-round gives each key the least label of its clients and each client the least label of its keys, and
-then lets each client jump to the label of the client its label names (pointer jumping), which cuts
-the number of rounds from the groups' diameter to about its logarithm. Rounds stop when no label
-changes; the labels are then the least client id of each connected group. Every round is two
-partial `min` aggregations and three joins (a key shared by very many clients, or the label of a
-very large group, is a skewed join key, which adaptive execution splits); lineage is cut by
-checkpointing each round's labels to the session's shared checkpoint folder.
+"""Connected components of very large graphs, and groups of visitors linked by shared booking keys.
+
+Components are found by alternating two local steps until no edge changes. The large-star step links
+every greater neighbour of a node to the node's least neighbour; the small-star step does the same
+for the smaller neighbours. Both keep the components as they are, and the graph turns into one star
+around the least node of each component after a number of steps that grows with the logarithm of the
+graph's size, not with the length of its chains. A node's neighbours are only ever reduced by `min`
+and joined back, never gathered; the neighbours of a very large star are a skewed join key, which
+adaptive execution splits. Each step's edges are checkpointed to the session's shared folder.
 """
 
 from __future__ import annotations
@@ -17,32 +16,55 @@ from pyspark.sql import functions as F
 
 from skymart.session import shared_dir
 
-MAX_ROUNDS = 100
 
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """`node`, `component`: the least node reachable from each node that occurs in `edges`.
 
-def connected_groups(edges: DataFrame, node: str = "clientID", link: str = "purchase_key") -> DataFrame:
-    """One row per node with at least one edge: its group id (least node id reachable) and group size."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(node, link).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        proposed = edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("proposed"))
-        step = labels.join(proposed, node, "left").select(
-            node, "label", F.least("label", F.coalesce("proposed", "label")).alias("step")
-        )
-        hop = labels.select(F.col(node).alias("via"), F.col("label").alias("via_label"))
-        updated = (
-            step.join(hop, step["step"] == hop["via"], "left")
-            .select(node, "label", F.least("step", F.coalesce("via_label", "step")).alias("new_label"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select(node, F.col("new_label").alias("label"))
-        if changed == 0:
+    An edge from a node to itself keeps a node without other edges in the result.
+    """
+    shared_dir(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    links = pairs.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    links = links.distinct().checkpoint()
+    state = _fingerprint(links)
+    while state[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"), "group_size")
+    stars = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    return stars.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(least).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Edge count and a combined hash of all edges; equal only when no edge changed."""
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first())
+
+
+def connected_groups(edges: DataFrame, node: str = "clientID", link: str = "purchase_key") -> DataFrame:
+    """One row per node with at least one edge: its group id (least node id reachable) and group size.
+
+    Each link value joins its nodes to the least of them, which keeps the groups and needs one edge
+    per row instead of one per pair of nodes.
+    """
+    edges = edges.select(F.col(node).alias("node"), F.col(link).alias("link"))
+    centres = edges.groupBy("link").agg(F.min("node").alias("centre"))
+    groups = connected_components(edges.join(centres, "link"), "node", "centre")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias(node), F.col("component").alias("group_id"), "group_size"
+    )

@@ -30,8 +30,9 @@ def build_session(master: str | None = None, app_name: str = "skymart", conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from `spark.checkpoint.dir` or the context's checkpoint folder. Only when neither is
-    set, as in a local session, a fresh folder is created and registered as the checkpoint folder.
+    It is read from `spark.checkpoint.dir` or the context's checkpoint folder. When neither is set, a
+    local session gets a fresh folder of its own; on a cluster that is an error, because executors
+    and the driver would each write to their own disks and read back a part of the rows.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="skymart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -15,6 +15,16 @@ def test_groups_follow_chains_through_shared_keys(spark):
     assert got == {(5, 3, 3), (3, 3, 3), (9, 3, 3), (1, 1, 2), (2, 1, 2), (7, 7, 1)}
 
 
+def test_long_chain_is_one_group(spark):
+    """Ids fall and rise again along the chain, the slowest order for spreading a least id."""
+    order = [*range(1000, 0, -2), *range(1, 1000, 2)]
+    edges = [(c, f"k{i + d}") for i, c in enumerate(order) for d in (0, 1)]
+    df = spark.createDataFrame(edges, "clientID long, purchase_key string")
+    got = connected_groups(df).collect()
+    assert len(got) == 1000
+    assert {(r["group_id"], r["group_size"]) for r in got} == {(1, 1000)}
+
+
 def test_campaign_client_estimates_within_bound(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     visits = read_input(spark, tables, "visits")
