@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from math import log2
 
 import pyarrow as pa
@@ -189,11 +189,15 @@ def masked(text: str, spans: Sequence[dict], mark: str) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _is_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda secret: secret["kind"] == kind
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts of the three basic kinds, a digest of their spans, and all spans."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     known = [kind[0] for kind in BASE_KINDS]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in known]
+    counts = [F.size(F.filter("secrets", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in known]
     base = span_text(F.filter("secrets", lambda s: s["kind"].isin(known)))
     return found.select(
         "doc_id",

@@ -7,8 +7,12 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+#: After so many words a worker keeps only those that it meets again, and forgets the others.
+REMEMBERED = 500_000
+
+#: Byte-level vocabularies write a byte that does not print as the next letter from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 END = np.zeros(1, "<u4").tobytes()
 
@@ -20,10 +24,10 @@ def vocabulary(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that never join characters across white space.
+    """Encodes texts word by word, for byte-level tokenizers that ignore case and drop white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each word is encoded once
-    and looked up from then on. Words are looked up in lower case when the tokenizer ignores case.
+    and looked up from then on.
     """
 
     def __init__(self, vocabulary: str):
@@ -31,6 +35,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.ids: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers, without special tokens around them."""
@@ -44,8 +49,10 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.ids) > REMEMBERED:
-            self.ids.clear()
+            self.ids, self.earlier = {}, self.ids
         new = [word for word in dict.fromkeys(words) if word not in self.ids]
+        self.ids |= {word: self.earlier[word] for word in new if word in self.earlier}
+        new = [word for word in new if word not in self.ids]
         # "word." is a word and a full stop, each of which is more often known than both together.
         ends = [word for word in new if word[-1:] in (b".", b",") and word[:-1].decode()[-1:].isalpha()]
         stems = [word[:-1] for word in ends]
@@ -55,13 +62,22 @@ class WordEncoder:
             self.ids[word] = self.ids[stem] + self.ids[word[-1:]]
 
     def _encode(self, words: list[bytes]) -> None:
-        if not words:
+        others = []
+        for word in words:
+            low = word.decode().lower()
+            # Latin letters alone are one word to the tokenizer, and its model can be asked directly.
+            if low.isalpha() and max(low) < "\u0250":
+                letters = low.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.ids[word] = b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters))
+            else:
+                others.append(word)
+        if not others:
             return
-        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        found = self.tokenizer.encode([w.decode() for w in others], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
-        stops = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words)), "right")
+        stops = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(others)), "right")
         start = 0
-        for word, stop in zip(words, stops.tolist()):
+        for word, stop in zip(others, stops.tolist()):
             self.ids[word] = ids[start:stop].tobytes()
             start = stop
 
