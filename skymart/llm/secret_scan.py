@@ -140,12 +140,11 @@ def find_secrets(
         F.col("text_sha256").alias("key"),
         F.filter("secrets", lambda s: s["kind"].isin(known) | s["live"]).alias("secrets"),
     )
-    # Texts without a match have no key, so they never meet in one task.
-    keyed = scanned.withColumn("key", F.when(F.col("found").isNotNull(), F.col("text_sha256")))
+    # Only texts with a match are joined; the many without one would all share a missing key.
     none = F.array().cast(judged.schema["secrets"].dataType)
-    return keyed.join(judged, "key", "left").select(
-        "doc_id", "text_sha256", F.coalesce("secrets", none).alias("secrets")
-    )
+    clean = scanned.where("found IS NULL").select("doc_id", "text_sha256", none.alias("secrets"))
+    dirty = found.join(judged, found["text_sha256"] == judged["key"], "left")
+    return clean.union(dirty.select("doc_id", "text_sha256", F.coalesce("secrets", none).alias("secrets")))
 
 
 def mask_live_secrets(
