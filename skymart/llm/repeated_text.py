@@ -153,18 +153,21 @@ def _find_anchors(texts: DataFrame, repeat: int, width: int) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, wanted: DataFrame, repeat: int, width: int) -> DataFrame:
-    """`wanted` (`key`, `at`, ...) with `start` and `part`, the bytes of all windows that hold the anchor."""
+    """`wanted` (`key`, `at`, ...) with `start` and `part`, the bytes of all windows that hold the anchor.
+
+    `doc_id` comes along, so that Spark deals out the texts once for this join and for the last one.
+    """
     reach = repeat - width
     start = F.greatest(F.col("at") - reach, F.lit(0))
     part = F.substring(F.col("text").cast("binary"), (start + 1).cast("int"), (F.col("at") + repeat - start).cast("int"))
     return texts.join(wanted.hint("shuffle_hash"), "key").select(
-        *wanted.columns, start.alias("start"), part.alias("part")
+        *wanted.columns, "doc_id", start.alias("start"), part.alias("part")
     )
 
 
 def _compare(surroundings: DataFrame, repeat: int) -> DataFrame:
     """`key`, `start`, `stop` of repeats among surroundings of the same anchor."""
-    rows = surroundings.repartition("anchor").sortWithinPartitions("anchor", "around")
+    rows = surroundings.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[bytes, int, bytes]] = []
@@ -217,17 +220,20 @@ def _count_windows(surroundings: DataFrame, repeat: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, repeat: int = REPEAT, width: int = ANCHOR) -> DataFrame:
-    """`key`, `start`, `stop`: spans whose union is all that repeats in `texts` (`key`, `text`).
+    """`key`, `start`, `stop`: spans whose union is all that repeats in `texts` (`doc_id`, `key`, `text`).
 
     Equal texts share a key. Spans of one text may overlap and come more than once.
     """
     found = stored(_find_anchors(texts, repeat, width), "text_anchors")
+    # The lists of repeated anchors are written out, because Spark can split a hot anchor only in joins of plain tables.
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    again = stored(again, "repeated_anchors")
     shared = stored(found.join(again, "anchor"), "shared_anchors")
     kinds = shared.groupBy("anchor", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at")).alias("first")
     )
-    copied = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
+    copies = stored(kinds.where("n > 1").select("anchor", "around"), "copied_surroundings")
+    copied = shared.join(copies, ["anchor", "around"])
     # The end of a surrounding may lie beyond the text's; it is cut to the text where spans are applied.
     copied = copied.select(
         "key", F.greatest(F.col("at") - (repeat - width), F.lit(0)).alias("start"), (F.col("at") + repeat).alias("stop")
@@ -250,7 +256,7 @@ def remove_repeats(
     """
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
-        F.substring(text_digest(whole_text(text_column)), 1, 16).alias("key"),
+        F.coalesce(F.substring(text_digest(whole_text(text_column)), 1, 16), F.lit(b"")).alias("key"),
         whole_text(text_column).alias("text"),
     )
     spans = repeated_spans(rows, repeat, width).groupBy("key").agg(
