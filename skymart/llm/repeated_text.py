@@ -232,8 +232,8 @@ def repeated_spans(texts: DataFrame, repeat: int = REPEAT, width: int = ANCHOR)
     kinds = shared.groupBy("anchor", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at")).alias("first")
     )
-    copies = stored(kinds.where("n > 1").select("anchor", "around"), "copied_surroundings")
-    copied = shared.join(copies, ["anchor", "around"])
+    kinds = stored(kinds, "surroundings")
+    copied = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
     # The end of a surrounding may lie beyond the text's; it is cut to the text where spans are applied.
     copied = copied.select(
         "key", F.greatest(F.col("at") - (repeat - width), F.lit(0)).alias("start"), (F.col("at") + repeat).alias("stop")
