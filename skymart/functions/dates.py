@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first report dates: one or two digits for day and month, four for the year.
-DAY_FIRST_DATE = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$"
+DAY_FIRST_DATE = r"\A(\d{1,2})\.(\d{1,2})\.(\d{4})\z"
 # Day-first report start times, to the minute: one or two digits for each part but the year.
-DAY_FIRST_MINUTE = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{1,2})$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+DAY_FIRST_MINUTE = r"\A(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{1,2})\z"
+ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

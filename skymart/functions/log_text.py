@@ -13,14 +13,15 @@ from pyspark.sql import types as T
 
 from skymart.functions.dates import second_text
 
-_QUOTED = r"'(?:[^'\\]|\\.)*'"
+# Possessive repeats (`*+`) never go back, so a list may have any length.
+_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _INTEGER = r"-?\d+"
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _TIME = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'"
 
 
 def _list_of(element: str) -> str:
-    return rf"^\[(?:{element}(?:,{element})*)?\]$"
+    return rf"(?s)\A\[(?:{element}(?:,{element})*+)?+\]\z"
 
 
 LIST_PATTERNS = {
@@ -34,6 +35,7 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "allowNumericLeadingZeros": "true",
+    "allowUnquotedControlChars": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "mode": "PERMISSIVE",
 }
@@ -47,7 +49,11 @@ def _col(c: Column | str) -> Column:
 
 def read_list(c: Column | str, element_type: T.DataType) -> Column:
     """List text converted to a typed array by `from_json`, before the grammar check."""
-    return F.from_json(_col(c), T.ArrayType(element_type), _JSON_OPTIONS)
+    text = _col(c)
+    if isinstance(element_type, T.StringType):
+        # A backslash is text, except before a quote.
+        text = F.regexp_replace(text, r"\\\\|\\(?!')", "$0$0")
+    return F.from_json(text, T.ArrayType(element_type), _JSON_OPTIONS)
 
 
 def list_ok(text: Column | str, parsed: Column | str, element_type: T.DataType) -> Column:
@@ -77,7 +83,7 @@ def parse_id(c: Column | str) -> tuple[Column, Column]:
     c = _col(c)
     value = c.try_cast(T.DecimalType(20, 0))
     ok = F.coalesce(
-        c.rlike(r"^\d{1,20}$") & (value <= F.lit(MAX_UNSIGNED_64).cast(T.DecimalType(20, 0))),
+        c.rlike(r"\A\d{1,20}\z") & (value <= F.lit(MAX_UNSIGNED_64).cast(T.DecimalType(20, 0))),
         F.lit(False),
     )
     return F.when(ok, value), ok

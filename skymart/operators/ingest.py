@@ -46,16 +46,20 @@ def batch_text(lines: DataFrame) -> DataFrame:
 
 
 def typed_batch(lines: DataFrame) -> DataFrame:
-    """One typed row per visitID; a kept line with a field that does not parse raises an error."""
+    """One typed row per visitID; any line with a field that does not parse raises an error.
+
+    That holds for repeated lines too, whichever of a visit's lines is the one to keep.
+    """
     typed = typed_fields(lines)
     fields = [*VISIT_FIELDS, "failures"]
     kept = typed.groupBy("visitID").agg(
-        F.min_by(F.struct(*fields), F.struct("part_name", "line_no")).alias("row")
+        F.min_by(F.struct(*fields), F.struct("part_name", "line_no")).alias("row"),
+        F.max_by("failures", F.size("failures")).alias("worst"),
     )
-    row = kept.select("row.*")
-    message = F.concat(F.lit("unparseable visit line, fields: "), F.array_join("failures", ","))
+    row = kept.select("row.*", "worst")
+    message = F.concat(F.lit("unparseable visit line, fields: "), F.array_join("worst", ","))
     checked = row.withColumn(
-        "visitID", F.when(F.size("failures") == 0, F.col("visitID")).otherwise(F.raise_error(message))
+        "visitID", F.when(F.size("worst") == 0, F.col("visitID")).otherwise(F.raise_error(message))
     )
     return checked.select(*[F.col(f.name).cast(f.dataType) for f in VISITS_SCHEMA.fields])
 

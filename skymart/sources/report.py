@@ -36,6 +36,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     df = (
         spark.read.schema(schema)
+        .option("enforceSchema", False)  # a file with its columns in another order is refused
         .option("sep", ";")
         .option("header", True)
         .option("multiLine", True)

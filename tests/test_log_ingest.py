@@ -181,3 +181,33 @@ def test_line_numbers_hold_when_a_part_is_split_across_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(0, HEADER[2])] + [(i + 1, str(i)) for i in range(4000)]
+
+
+def test_list_text_of_any_length_and_content(spark):
+    """Made-up list texts: very long ones, backslashes, control characters and a stray line feed."""
+    from pyspark.sql import types as T
+
+    from skymart.functions.log_text import parse_id, parse_list
+
+    many = "[" + ",".join(["'x'"] * 100_000) + "]"
+    rows = [(0, many), (1, "['" + "y" * 1_000_000 + "']"), (2, r"['a\bc','d\'e','f\\n\\']"), (3, "['a\tb']"), (4, "['a']\n"), (5, "['a'")]
+    df = spark.createDataFrame(rows, "n int, text string")
+    parsed, ok = parse_list("text", T.StringType())
+    got = {r["n"]: (r["ok"], r["parsed"]) for r in df.select("n", ok.alias("ok"), parsed.alias("parsed")).collect()}
+    assert got[0] == (True, ["x"] * 100_000) and got[1] == (True, ["y" * 1_000_000])
+    assert got[2] == (True, [r"a\bc", "d'e", r"f\\n" + "\\\\"]) and got[3] == (True, ["a\tb"])
+    assert got[4] == got[5] == (False, None)
+    ids = spark.createDataFrame([("12\n",), ("12",)], "text string")
+    assert [r[0] for r in ids.select(parse_id("text")[1]).collect()] == [False, True]
+
+
+@pytest.mark.parametrize("order", [[0, 1], [1, 0]])
+def test_a_cut_repeat_fails_the_load_in_any_place(spark, tmp_path, order):
+    copies = [line(5), line(5, productsName="['a'")]
+    log = log_df(spark, {"part1": [copies[i] for i in order]})
+    table = stored(spark, tmp_path)
+    before = table.read(spark).count()
+    with pytest.raises(IngestError) as error:
+        ingest_visits(table, log, dt.date(2024, 10, 8), str(tmp_path / "rejects"))
+    assert read_rejects(spark, error.value.reject_path, list(VISIT_FIELDS)).count() == 2
+    assert table.read(spark).count() == before

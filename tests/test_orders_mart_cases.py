@@ -7,7 +7,7 @@ A capital letter stands for a full booking key, `A` = `payA&PNRA&NAMEA`; a line
 import datetime as dt
 
 import pytest
-from conftest import make_visits
+from visit_rows import make_visits
 
 from skymart.operators.arrival_order import orders_mart_arrival_order
 from skymart.operators.orders import orders_mart

@@ -1,6 +1,6 @@
 """Plan shape and partitioning independence of the main jobs."""
 
-from conftest import make_visits
+from visit_rows import make_visits
 from test_orders_mart_cases import CASES
 
 from skymart.checking import normalised_rows
