@@ -66,6 +66,7 @@ def one_row_each(docs: DataFrame, chosen: DataFrame, id_column: str, digest: Col
     wanted = chosen.select(
         F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__key"), F.col("copies").alias("__copies")
     )
+    wanted = wanted.hint("merge")  # whole texts are on the other side and must never be broadcast
     keyed = docs.withColumn("__digest", digest)
     found = keyed.join(wanted, (F.col("__digest") == F.col("__key")) & F.col(id_column).eqNullSafe(F.col("__id")))
     single = found.where("__copies = 1").select(*columns)
