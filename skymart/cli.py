@@ -2,6 +2,7 @@
 
     python -m skymart mailing-stats --report R --lookup L --stats S --as-of 2024-10-13
     python -m skymart weekly --log G --visits V [--visits-seed OLD] --mart M --rejects J --as-of 2024-10-13
+        [--initial 2023-06-01]
 
 (or `spark-submit --py-files skymart.zip skymart/__main__.py ...` on a cluster).
 
@@ -44,6 +45,7 @@ def parser() -> argparse.ArgumentParser:
     weekly.add_argument("--mart", required=True, help="location of the orders mart table")
     weekly.add_argument("--rejects", required=True, help="folder for batches that fail to load")
     weekly.add_argument("--as-of", required=True, type=_date, help="run date; loads up to the day before")
+    weekly.add_argument("--initial", type=_date, help="first date to load when there are no visits yet")
     return top
 
 
@@ -57,4 +59,4 @@ def main(argv: list[str] | None = None) -> None:
     else:
         log = read_log_parts(spark, args.log_tsv) if args.log_tsv else spark.read.parquet(args.log)
         visits = AppendTable(args.visits, VISITS_SCHEMA, seeds=args.visits_seed)
-        weekly_job(log, visits, SnapshotTable(args.mart), args.as_of, args.rejects)
+        weekly_job(log, visits, SnapshotTable(args.mart), args.as_of, args.rejects, args.initial)

@@ -9,8 +9,9 @@ arrays and get defaults. The first route is whichever pair comes first.
 Here the arrival order of a visit id's rows is their order by content hash (identical copies are
 interchangeable, so any order among them gives the same result). Copies are first collapsed into one
 row with a count by a partial aggregation, so even a row copied into a third of the table costs one
-row. Only the copies whose numbers still reach a real array element are expanded: any further copy
-reads defaults only ('' category, revenue 0, the epoch), which change no count and no maximum.
+row. Only the copies whose numbers still reach a real array element are expanded, and one more: all further
+copies read the same defaults ('' category, revenue 0, the epoch), which change no count, and a maximum
+only once.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def arrival_pairs(visits: DataFrame) -> DataFrame:
         copies_needed(F.col("pair_offset"), F.col("n_pairs"), line_reach),
     )
     expanded = versions.where(F.col("n_pairs") > 0).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.least(F.col("copies"), useful).cast("int") - 1))
+        "copy", F.explode(F.sequence(F.lit(0), F.least(F.col("copies") - 1, useful).cast("int")))
     )
     base_purchase = F.col("purchase_offset") + F.col("copy") * F.col("n_purchases")
     base_pair = F.col("pair_offset") + F.col("copy") * F.col("n_pairs")

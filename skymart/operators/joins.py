@@ -1,4 +1,4 @@
-"""Joins against dimension tables whose size is checked before they are broadcast."""
+"""Checks on dimension tables before they are joined."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`dim` marked for broadcast when it has at most `max_rows` rows, else left for a shuffle join.
-
-    The row count is checked with one small job that stops reading after `max_rows + 1` rows.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def require_unique(dim: DataFrame, key: Sequence[str], what: str) -> DataFrame:
     """`dim` unchanged, after checking that no value of `key` occurs twice (a lookup must be exact)."""

@@ -175,12 +175,16 @@ def load_window(visits: DataFrame, as_of: dt.date, initial: dt.date | None = Non
 
 
 def in_window(log: DataFrame, window: tuple[dt.date, dt.date] | None) -> DataFrame:
-    """Data lines whose date text is a real date inside `window` (none when it is None)."""
-    lines = data_lines(log)
+    """Data lines whose date text is a real date inside `window` (none when it is None).
+
+    Such text sorts as its dates do, so a plain range on it lets the scan skip other days. A header
+    line has no date and never lies inside.
+    """
     if window is None:
-        return lines.where(F.lit(False))
+        return log.where(F.lit(False))
     start, end = window
-    return lines.where(iso_date("date").between(F.lit(start), F.lit(end)))
+    text_range = F.col("date").between(start.isoformat(), end.isoformat())
+    return log.where(text_range & iso_date("date").between(F.lit(start), F.lit(end)))
 
 
 def late_lines(log: DataFrame, visits: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from skymart.functions import (
     fail_if_null,
     minute_text,
 )
-from skymart.operators.joins import bounded_broadcast, require_unique
+from skymart.operators.joins import require_unique
 from skymart.schemas import (
     MAILING_STATS_NAMES,
     MAILING_STATS_SCHEMA,
@@ -102,14 +102,14 @@ def report_counters(report: DataFrame) -> DataFrame:
 
 
 def prepare_lookup(lookup: DataFrame) -> DataFrame:
-    """The campaign lookup checked for unique names and marked for broadcast when small."""
+    """The campaign lookup checked for unique names."""
     dim = lookup.select(
         F.col("mailing_name").alias("lookup_name"),
         F.col("utm_campaign").alias("lookup_campaign"),
         F.coalesce("transactional", F.lit(False)).alias("lookup_transactional"),
     )
     require_unique(dim, ["lookup_name"], "campaign lookup")
-    return bounded_broadcast(dim)
+    return dim
 
 
 def tag_names(df: DataFrame, name: str, lookup: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def sorted_with_rank(stats: DataFrame) -> DataFrame:
     """
     dates = stats.select("date").distinct()
     ranked = dates.select("date", F.dense_rank().over(Window.orderBy("date")).cast("long").alias("date_rank"))
-    return stats.join(bounded_broadcast(ranked), "date").select(*MAILING_STATS_NAMES, "date_rank").orderBy("date")
+    return stats.join(ranked, "date").select(*MAILING_STATS_NAMES, "date_rank").orderBy("date")
 
 
 def name_volume(report: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ def lookup_near_misses(report: DataFrame, lookup: DataFrame) -> DataFrame:
     missed = names.join(dim.select(F.col("lookup_name").alias("mailing_name")), "mailing_name", "left_anti")
     keyed = missed.withColumn("norm", normal_form("mailing_name"))
     entries = dim.select("lookup_name", "lookup_campaign", normal_form("lookup_name").alias("norm"))
-    return keyed.join(bounded_broadcast(entries), "norm").select(
+    return keyed.join(entries, "norm").select(
         "mailing_name",
         "lookup_name",
         F.col("lookup_campaign").alias("utm_campaign"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skymart.operators.orders import BOOKING_KEY
 from skymart.operators.visits import purchase_lines, running_lines, visit_purchases, with_key_parts
 from skymart.schemas import MART_COLUMNS, MART_KEY, TICKET, TRACKED_CATEGORIES
 
@@ -306,11 +307,14 @@ def misaligned_visits(visits: DataFrame) -> DataFrame:
 
 
 def mart_mode_differences(own: DataFrame, running: DataFrame) -> DataFrame:
-    """Keys whose mart rows differ between line alignments, naming the differing columns in order."""
+    """Keys whose mart rows differ between line alignments, naming the differing columns in order.
+
+    Both marts carry their whole booking keys, by which the rows are matched.
+    """
     compared = [c for c in MART_COLUMNS if c not in MART_KEY]
-    a = own.select(*MART_KEY, *[F.col(c).alias(f"a__{c}") for c in compared])
-    b = running.select(*MART_KEY, *[F.col(c).alias(f"b__{c}") for c in compared])
-    joined = a.join(b, list(MART_KEY), "full")
+    a = own.select(BOOKING_KEY, *MART_KEY, *[F.col(c).alias(f"a__{c}") for c in compared])
+    b = running.select(BOOKING_KEY, *MART_KEY, *[F.col(c).alias(f"b__{c}") for c in compared])
+    joined = a.join(b, [BOOKING_KEY, *MART_KEY], "full")
     names = F.array_compact(
         F.array(*[F.when(~F.col(f"a__{c}").eqNullSafe(F.col(f"b__{c}")), F.lit(c)) for c in compared])
     )

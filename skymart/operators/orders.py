@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skymart.functions import clock_text, key_part
 from skymart.operators.visits import (
@@ -23,11 +24,14 @@ from skymart.operators.visits import (
     with_key_parts,
 )
 from skymart.schemas import MART_COLUMNS, TRACKED_CATEGORIES, mart_schema
-from skymart.sources.tables import conform
+from skymart.sources.tables import SnapshotTable, conform
 
 TRAFFIC = ("lastsignTrafficSource", "UTMSource", "UTMCampaign")
 CARRY = ("clientID", *TRAFFIC)
 
+#: The whole booking key. Its three named parts do not tell all keys apart: `p&Q` and `p&Q&` share them.
+BOOKING_KEY = "purchase_key"
+
 
 def mart_pairs(visits: DataFrame, mode: str = POSITION, dedupe: bool = True) -> DataFrame:
     """The matched (purchase, line) pairs that feed the mart, with key parts, before the PNR filter."""
@@ -54,14 +58,18 @@ def _first_route(order: Column | None) -> Column:
 
 
 def aggregate_mart(
-    pairs: DataFrame, categories: Sequence[str] = TRACKED_CATEGORIES, first_route: str = "least"
+    pairs: DataFrame,
+    categories: Sequence[str] = TRACKED_CATEGORIES,
+    first_route: str = "least",
+    keep_key: bool = False,
 ) -> DataFrame:
     """Reduce pairs to one mart row per full booking key.
 
     Counts are of lines per category (case-sensitive); ids, traffic fields, revenue, tariff, trip type,
     date and time are independent maxima (strings by bytes, so '' < 'OW' < 'RT'); the route is that of
     the first pair by (visitID, purchase position, line position), or of any pair with
-    `first_route="any"`, as an unordered first value would give.
+    `first_route="any"`, as an unordered first value would give. With `keep_key` the whole booking key
+    comes first, for tables that are updated by key.
     """
     order = F.struct("visitID", "purchase_pos", "line_pos") if first_route == "least" else None
     tariff = F.when(F.col("is_ticket"), F.col("variant")).otherwise(F.lit(""))
@@ -78,6 +86,7 @@ def aggregate_mart(
         F.max(clock_text("purchase_time")).alias("purchaseTime"),
     )
     out = with_key_parts(aggregated).select(
+        BOOKING_KEY,
         "visitID",
         "clientID",
         "PNR",
@@ -95,8 +104,10 @@ def aggregate_mart(
         "purchaseDate",
         "purchaseTime",
     )
-    id_type = pairs.schema["visitID"].dataType
-    return conform(out, mart_schema(categories, id_type))
+    layout = mart_schema(categories, pairs.schema["visitID"].dataType)
+    if keep_key:
+        layout = T.StructType([T.StructField(BOOKING_KEY, T.StringType()), *layout.fields])
+    return conform(out, layout)
 
 
 def orders_mart(
@@ -104,6 +115,7 @@ def orders_mart(
     mode: str = POSITION,
     categories: Sequence[str] = TRACKED_CATEGORIES,
     dedupe: bool = True,
+    keep_key: bool = False,
 ) -> DataFrame:
     """The orders mart over `visits`.
 
@@ -111,7 +123,12 @@ def orders_mart(
     or `running` (a running count of pairs in arrival order, kept to compare with marts built so).
     With `dedupe`, repeated visits rows count once; pass False for a table deduplicated at load.
     """
-    return aggregate_mart(booked_pairs(visits, mode, dedupe), categories)
+    return aggregate_mart(booked_pairs(visits, mode, dedupe), categories, keep_key=keep_key)
+
+
+def read_mart(spark: SparkSession, table: SnapshotTable) -> DataFrame:
+    """The current rows of a stored mart that is updated by booking key, without that key's column."""
+    return table.read(spark, key=[BOOKING_KEY]).drop(BOOKING_KEY)
 
 
-__all__ = ["MART_COLUMNS", "aggregate_mart", "booked_pairs", "mart_pairs", "orders_mart"]
+__all__ = ["MART_COLUMNS", "aggregate_mart", "booked_pairs", "mart_pairs", "orders_mart", "read_mart"]

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from skymart.operators import ingest as ingest_ops
 from skymart.operators import log_lines as log_ops
-from skymart.operators.joins import bounded_broadcast
-from skymart.operators.orders import aggregate_mart, booked_pairs, orders_mart as mart_over
+from skymart.operators.orders import aggregate_mart, booked_pairs, orders_mart as mart_over, read_mart
 from skymart.operators.visits import distinct_visits
 from skymart.plans.orders import orders_mart_sql
 from skymart.plans.mailing import MAILING_STATS_SQL, stats_frame
-from skymart.schemas import MAILING_STATS_NAMES, MART_KEY, VISIT_FIELDS, VISITS_SCHEMA
+from skymart.schemas import MAILING_STATS_NAMES, VISIT_FIELDS, VISITS_SCHEMA
 from skymart.session import run_folder
 from skymart.sources.tables import AppendTable, SnapshotTable, read_input
 from skymart.sources.text_export import read_tsv, write_tsv
@@ -108,21 +107,11 @@ def run_ingest(spark: SparkSession, table: AppendTable, log: DataFrame, as_of: d
     return ingest_ops.ingest_visits(table, log, as_of, reject_dir=f"{table.location}_rejects")
 
 
-def _appended(spark: SparkSession, table: AppendTable, batches: list[str]) -> DataFrame:
-    parts = [table.read_batch(spark, b) for b in batches]
-    if not parts:
-        return spark.createDataFrame([], VISITS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def ingest_visits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Append the export's new purchase visits to the visits table; returns the appended rows."""
     table = visits_table(spark, tables_dir)
     result = run_ingest(spark, table, _log(spark, tables_dir), as_of)
-    return _appended(spark, table, [result.batch] if result.batch else [])
+    return table.read_batches(spark, [result.batch] if result.batch else [])
 
 
 def ingest_visits_rerun(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -147,21 +136,27 @@ def ingest_visits_resume(
     log = _log(spark, tables_dir)
     first = run_ingest(spark, table, log, stop_day + dt.timedelta(days=1))
     second = run_ingest(spark, table, log, as_of)
-    return _appended(spark, table, [b for b in (first.batch, second.batch) if b])
+    return table.read_batches(spark, [b for b in (first.batch, second.batch) if b])
 
 
 def weekly_job(
-    log: DataFrame, visits: AppendTable, mart: SnapshotTable, as_of: dt.date, reject_dir: str
+    log: DataFrame,
+    visits: AppendTable,
+    mart: SnapshotTable,
+    as_of: dt.date,
+    reject_dir: str,
+    initial: dt.date | None = None,
 ) -> DataFrame:
     """The weekly chain on given tables: append new purchase visits, then rebuild the orders mart.
 
     The mart is rebuilt only when the load succeeded (a failed load raises before it) and replaced as
-    a new committed version, ordered by visitID.
+    a new committed version, ordered by visitID. `initial` is the first date to load into an empty
+    visits table.
     """
     spark = log.sparkSession
-    ingest_ops.ingest_visits(visits, log, as_of, reject_dir)
-    mart.replace(mart_over(visits.read(spark)), sort_key="visitID")
-    return mart.read(spark, key=MART_KEY)
+    ingest_ops.ingest_visits(visits, log, as_of, reject_dir, initial)
+    mart.replace(mart_over(visits.read(spark), keep_key=True), sort_key="visitID")
+    return read_mart(spark, mart)
 
 
 def weekly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -180,29 +175,31 @@ def batch_keys(batch: DataFrame) -> DataFrame:
 def recompute_keys(visits: DataFrame, keys: DataFrame) -> DataFrame:
     """Mart rows for `keys` only, computed over every stored visit that carries one of them.
 
-    Visits are first narrowed to those whose purchases name a key (a line only pairs with a key of its
-    own visit's purchases), so only those visits are deduplicated and unnested.
+    The ids of the visits whose purchases name a key are found from two narrow columns (a line only pairs
+    with a key of its own visit's purchases), so only those visits are deduplicated and unnested.
     """
-    wanted = bounded_broadcast(keys)
-    carrying = (
-        visits.select(*VISIT_FIELDS, F.explode(F.array_distinct("purchaseID")).alias("purchase_key"))
-        .join(wanted, "purchase_key", "left_semi")
-        .drop("purchase_key")
-    )
-    pairs = booked_pairs(carrying).join(wanted, "purchase_key", "left_semi")
-    return aggregate_mart(pairs)
+    named = visits.select(F.col("visitID").alias("id"), F.explode("purchaseID").alias("purchase_key"))
+    ids = named.join(keys, "purchase_key", "left_semi").select("id").distinct()
+    carrying = visits.join(ids, F.col("visitID").eqNullSafe(F.col("id")), "left_semi")
+    pairs = booked_pairs(carrying).join(keys, "purchase_key", "left_semi")
+    return aggregate_mart(pairs, keep_key=True)
+
+
+def update_mart(spark: SparkSession, visits: AppendTable, batch: str, mart: SnapshotTable) -> None:
+    """Bring the stored `mart` up to date with a newly loaded `batch`; rows of other keys stay as they are."""
+    keys = batch_keys(visits.read_batch(spark, batch))
+    mart.merge(recompute_keys(visits.read(spark), keys), sort_key="visitID")
 
 
 def orders_mart_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Update the stored mart after a load by recomputing only the keys the new batch touches."""
     table = visits_table(spark, tables_dir)
     mart_table = SnapshotTable(run_folder(spark, "orders_mart"))
-    mart_table.replace(mart_over(table.read(spark)), sort_key="visitID")
+    mart_table.replace(mart_over(table.read(spark), keep_key=True), sort_key="visitID")
     result = run_ingest(spark, table, _log(spark, tables_dir), as_of)
     if result.batch:
-        keys = batch_keys(table.read_batch(spark, result.batch))
-        mart_table.merge(recompute_keys(table.read(spark), keys), sort_key="visitID")
-    return mart_table.read(spark, key=MART_KEY)
+        update_mart(spark, table, result.batch, mart_table)
+    return read_mart(spark, mart_table)
 
 
 def visit_batch_export_tsv(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

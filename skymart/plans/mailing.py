@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators import mailing as ops
-from skymart.operators.joins import bounded_broadcast
 from skymart.operators.orders import orders_mart
 from skymart.plans.orders import ORDERS_MART_SQL
 from skymart.schemas import MAILING_STATS_NAMES, REPORT_COUNTERS
@@ -105,9 +104,9 @@ def attribute_campaigns(stats: DataFrame, lookup: DataFrame, visits: DataFrame,
     """Per lookup campaign: mailing volume, e-mail visits and bookings arriving with its tag.
 
     Each side is aggregated to one row per campaign before the joins, so only campaign-level rows
-    meet; visits are first restricted to the lookup's campaigns by a bounded broadcast semi-join.
+    meet; visits are first restricted to the lookup's campaigns by a semi-join.
     """
-    campaigns = bounded_broadcast(lookup.select(F.col("utm_campaign")).distinct())
+    campaigns = lookup.select("utm_campaign").distinct()
     sent = stats.groupBy("utm_campaign").agg(
         *[F.sum(c).cast("long").alias(n) for c, n in (("send", "sends"), ("opened", "opened"), ("clicked", "clicked"))]
     )

@@ -118,9 +118,8 @@ def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = _visits(spark, tables_dir)
-    return reports.mart_mode_differences(
-        mart_ops.orders_mart(visits, POSITION), mart_ops.orders_mart(visits, RUNNING)
-    )
+    own, running = (mart_ops.orders_mart(visits, mode, keep_key=True) for mode in (POSITION, RUNNING))
+    return reports.mart_mode_differences(own, running)
 
 
 def visit_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,22 +93,31 @@ class SnapshotTable:
         return path
 
     def read(self, spark: SparkSession, key: Sequence[str] | None = None) -> DataFrame:
-        """The current table: the latest complete version, with later merge versions applied by `key`."""
+        """The current table: the latest complete version, with later merge versions applied by `key`.
+
+        All versions are read in one scan and the newest row of each key is kept by one aggregation, so
+        the plan is the same after any number of merges.
+        """
         versions = self._versions(spark)
         fulls = [i for i, n in enumerate(versions) if n.endswith("-full")]
         if not fulls:
             raise FileNotFoundError(f"no committed version of {self.location}")
-        start = fulls[-1]
-        table = spark.read.parquet(f"{self.location}/{versions[start]}")
-        merges = versions[start + 1 :]
-        if merges and not key:
+        current = [f"{self.location}/{name}" for name in versions[fulls[-1] :]]
+        table = spark.read.parquet(current[0])
+        if len(current) == 1:
+            return table
+        if not key:
             raise ValueError("reading a merged table needs its key")
-        columns = table.columns
-        for name in merges:
-            rows = spark.read.parquet(f"{self.location}/{name}")
-            kept = table.join(rows.select(*key), list(key), "left_anti")
-            table = kept.select(*columns).unionByName(rows.select(*columns))
-        return table
+        rows = spark.read.schema(table.schema).option("basePath", self.location).parquet(*current)
+        newest = F.max_by(F.struct(*table.columns), "version").alias("row")
+        return rows.groupBy(*key).agg(newest).select("row.*")
+
+    def compact(self, spark: SparkSession, key: Sequence[str], most_merges: int = 0) -> None:
+        """Write the current table as a complete version when more than `most_merges` merges lie over the last one."""
+        versions = self._versions(spark)
+        merges = next((n for n, name in enumerate(reversed(versions)) if name.endswith("-full")), 0)
+        if merges > most_merges:
+            self.replace(self.read(spark, key))
 
 
 class AppendTable:
@@ -122,23 +132,24 @@ class AppendTable:
         names = [n for n in fs.child_folders(spark, self.location) if n.startswith("batch=")]
         return [n for n in names if fs.is_complete(spark, f"{self.location}/{n}")]
 
-    def _read_folder(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+    def read_batches(self, spark: SparkSession, batches: Sequence[str]) -> DataFrame:
+        """The rows of the given batches, in one scan."""
+        if not batches:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.location}/{batch}" for batch in batches]
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored row: the seeds, then all committed batches."""
         parts = [spark.read.parquet(s) for s in self.seeds]
         parts = [conform(p, self.schema, defaults=False) for p in parts]
-        parts += [self._read_folder(spark, f"{self.location}/{b}") for b in self.batches(spark)]
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        batches = self.batches(spark)
+        if batches or not parts:
+            parts.append(self.read_batches(spark, batches))
+        return reduce(DataFrame.unionByName, parts)
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
-        return self._read_folder(spark, f"{self.location}/{batch}")
+        return self.read_batches(spark, [batch])
 
     def append(self, df: DataFrame, sort_key: str | None = None, batch: str | None = None) -> str:
         """Write `df` as one new batch in a single job and return the batch folder name."""
@@ -146,3 +157,12 @@ class AppendTable:
         out = df.sortWithinPartitions(sort_key) if sort_key else df
         out.write.mode("errorifexists").parquet(f"{self.location}/{name}")
         return name
+
+    def append_once(self, df: DataFrame, batch: str, sort_key: str | None = None) -> None:
+        """Append `df` as `batch`, unless an earlier attempt has committed it.
+
+        Each attempt writes to a folder of its own, so one that was cut short stands in nobody's way: its
+        folder never commits and is never read.
+        """
+        if not any(name.startswith(f"batch={batch}.") for name in self.batches(df.sparkSession)):
+            self.append(df, sort_key, f"{batch}.{stamp()}")

@@ -2,7 +2,7 @@
 
 Each micro-batch is cleaned and tagged exactly as the daily job does (the lookup is a static table)
 and appended to the statistics table as one folder named by the batch id; a micro-batch replayed
-after a restart finds its folder committed and is not written twice. A row with an invalid date
+after a restart is not written twice, and one that was cut short is written anew. A row with an invalid date
 makes its micro-batch fail, which stops the stream before anything of that batch is written.
 """
 
@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skymart.operators.mailing import HISTORY_START, mailing_stats
-from skymart.sources import fs
 from skymart.streaming.sessions import start_with
 from skymart.sources.tables import AppendTable
 
 
 def _append_to(table: AppendTable):
     def append(rows: DataFrame, batch_id: int) -> None:
-        name = f"stream-{batch_id:012d}"
-        if not fs.is_complete(rows.sparkSession, f"{table.location}/batch={name}"):
-            table.append(rows, sort_key="date", batch=name)
+        table.append_once(rows, f"stream-{batch_id:012d}", sort_key="date")
 
     return append
 

@@ -112,8 +112,10 @@ def test_csv_file_format(spark, lookup, tmp_path):
     assert rows[0]["send"] == 5
 
 
-def test_lookup_is_broadcast(spark, lookup):
-    plan = ops.mailing_stats(report(spark, [{}]), lookup, AS_OF)._jdf.queryExecution().executedPlan().toString()
+def test_small_stored_lookup_is_broadcast(spark, lookup, tmp_path):
+    lookup.write.parquet(str(tmp_path / "lookup"))
+    stored = spark.read.parquet(str(tmp_path / "lookup"))
+    plan = ops.mailing_stats(report(spark, [{}]), stored, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 

@@ -171,3 +171,9 @@ def test_wall_clock_times_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (row["purchaseDate"], row["purchaseTime"]) == (dt.date(2024, 3, 10), "02:30:00")
+
+
+def test_a_copy_that_reads_past_the_arrays_counts_with_its_defaults(spark):
+    visits = make_visits(spark, [visit(20, ["L"], ["L:seat:s:"], revenue=[-5.0])] * 4)
+    assert [r["Revenue"] for r in orders_mart_arrival_order(visits).collect()] == [0.0]
+    assert [r["Revenue"] for r in orders_mart_arrival_order(visits.limit(1)).collect()] == [-5.0]

@@ -55,7 +55,7 @@ def test_weekly_entry_point_loads_then_rebuilds(spark, data_dir, tmp_path):
     from skymart.cli import main
     from skymart.checking import differences
     from skymart.plans.ingest import WEEKLY_REFRESH_SQL
-    from skymart.schemas import MART_KEY
+    from skymart.operators.orders import read_mart
 
     tables = f"{data_dir}/sf0.01"
     args = [
@@ -68,7 +68,7 @@ def test_weekly_entry_point_loads_then_rebuilds(spark, data_dir, tmp_path):
         "--as-of", dt.date(2024, 10, 13).isoformat(),
     ]
     main(args)
-    mart = SnapshotTable(str(tmp_path / "mart")).read(spark, key=MART_KEY)
+    mart = read_mart(spark, SnapshotTable(str(tmp_path / "mart")))
     assert differences(mart, WEEKLY_REFRESH_SQL, tables, ["visits", "visit_log"]) == {}
     main(args)
     assert len(AppendTable(str(tmp_path / "visits"), mart.schema).batches(spark)) == 1
@@ -81,3 +81,45 @@ def test_jdbc_read_needs_exactly_one_of_table_and_query(spark):
         read_jdbc(spark, "jdbc:none:", query="select 1", table="t")
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none:")
+
+
+def test_keys_with_the_same_parts_survive_an_update(spark, tmp_path):
+    from test_orders_mart_cases import visit
+    from visit_rows import make_visits
+
+    from skymart.operators.orders import orders_mart, read_mart
+    from skymart.plans.ingest import recompute_keys
+
+    visits = make_visits(spark, [visit(1, ["p&Q"], ["p&Q:seat:s:"]), visit(2, ["p&Q&"], ["p&Q&:seat:s:"])])
+    mart = SnapshotTable(str(tmp_path / "mart"))
+    mart.replace(orders_mart(visits, keep_key=True))
+    mart.merge(recompute_keys(visits, spark.createDataFrame([("p&Q",)], "purchase_key string")))
+    assert sorted(int(r["visitID"]) for r in read_mart(spark, mart).collect()) == [1, 2]
+
+
+def test_reading_takes_the_same_plan_after_any_number_of_merges(spark, tmp_path):
+    table = SnapshotTable(str(tmp_path / "t"))
+    table.replace(spark.createDataFrame([("a", 0), ("b", 0)], "k string, v int"))
+    depths = set()
+    for n in (1, 2, 3):
+        table.merge(spark.createDataFrame([("a", n)], "k string, v int"))
+        found = table.read(spark, key=["k"])
+        depths.add(len(found._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+        assert sorted(map(tuple, found.collect())) == [("a", n), ("b", 0)]
+    assert len(depths) == 1
+    table.compact(spark, ["k"])
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3), ("b", 0)]
+
+
+def test_weekly_job_fills_an_empty_visits_table(spark, tmp_path):
+    import datetime as dt
+
+    from test_log_ingest import line, log_df
+
+    from skymart.plans.ingest import weekly_job
+    from skymart.schemas import VISITS_SCHEMA
+
+    log = log_df(spark, {"a": [line(1, date="2024-10-05"), line(2), line(3, purchase="['k3&PNR3&N']")]})
+    visits, mart = AppendTable(str(tmp_path / "visits"), VISITS_SCHEMA), SnapshotTable(str(tmp_path / "mart"))
+    rows = weekly_job(log, visits, mart, dt.date(2024, 10, 13), str(tmp_path / "rejects"), dt.date(2024, 10, 6)).collect()
+    assert sorted(int(r["visitID"]) for r in rows) == [2, 3]
