@@ -205,14 +205,15 @@ def _count_windows(surroundings: DataFrame, repeat: int) -> DataFrame:
         for batch in batches:
             made = [
                 (hashlib.blake2b(part[i : i + repeat], digest_size=16).digest(), key, start + i)
-                for key, start, part in zip(*(column.to_pylist() for column in batch.columns))
+                for key, start, part in zip(*(column.to_pylist() for column in batch.columns[:3]))
                 for i in range(len(part) - repeat + 1)
             ]
             columns, types = zip(*made) if made else [[]] * 3, [pa.binary(), pa.binary(), pa.int64()]
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays(arrays, names=["window", "key", "start"])
 
-    windows = surroundings.select("key", "start", "part").mapInArrow(run, "window binary, key binary, start bigint")
+    # `doc_id` is not used, but without it Spark would deal out the texts once more for this step alone.
+    windows = surroundings.select("key", "start", "part", "doc_id").mapInArrow(run, "window binary, key binary, start bigint")
     place = F.struct("key", "start")
     again = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     again = again.where("first != last").select("window")
