@@ -20,7 +20,8 @@ from skymart.session import shared_dir
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """`node`, `component`: the least node reachable from each node that occurs in `edges`.
 
-    An edge from a node to itself keeps a node without other edges in the result.
+    An edge from a node to itself keeps a node without other edges in the result. The rounds join by merging,
+    since a broadcast in each round would pile up in the driver's memory.
     """
     shared_dir(edges.sparkSession)
     pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
@@ -41,12 +42,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = links.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    moved = links.join(least.hint("merge"), "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.union(least).distinct()
 
 
