@@ -8,7 +8,7 @@ short because they are as selective as 24 bits. Within a list, the shared positi
 fingerprints are counted, pairs under the minimum are dropped, and the rest are verified bit by bit.
 
 Copies share a fingerprint and are indexed once. A list that is long all the same is cut into blocks,
-and each pair of blocks is worked on by itself. A list hands on only as many links as are needed to
+and each pair of blocks is worked on by itself. Joins merge, since every side grows with the corpus. A list hands on only as many links as are needed to
 connect its fingerprints, never all pairs.
 """
 
@@ -113,7 +113,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     lists = prints.select("bits", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in signed))))
     lists = lists.select("bits", F.col("pos").cast("byte").alias("pos"), F.col("col").alias("bytes"))
     sizes = lists.groupBy("pos", "bytes").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = lists.join(sizes, ["pos", "bytes"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    shared = lists.join(sizes.hint("merge"), ["pos", "bytes"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     cells = shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = (
@@ -158,12 +158,13 @@ def near_duplicates(
     )
     made = stored(map_texts(rows, lambda text: (fingerprint(text, shingle_words),), "bits bigint"), "simhash")
     prints = made.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
-    groups = connected_components(near_fingerprints(prints, max_bits), "a", "b")
+    groups = connected_components(near_fingerprints(prints, max_bits), "a", "b").hint("merge")
     grouped = prints.join(groups, F.col("bits") == F.col("node"), "left").select(
         "bits", "least_id", F.coalesce("component", "bits").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return made.join(grouped.join(least, "component").select("bits", "component", "component_id"), "bits").select(
+    found = grouped.join(least.hint("merge"), "component").select("bits", "component", "component_id")
+    return made.join(found.hint("merge"), "bits").select(
         "doc_id", "text_sha256", "bits", "component", "component_id"
     )
 
