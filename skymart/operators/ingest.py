@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skymart.functions import text_or_empty
 from skymart.operators.log_lines import clean_text, has_purchase, in_window, load_window, typed_fields
 from skymart.schemas import VISIT_FIELDS, VISITS_SCHEMA
+from skymart.session import shared_dir
 from skymart.sources.tables import AppendTable, stamp
 from skymart.sources.text_export import write_rejects
 
@@ -81,10 +82,30 @@ def ingest_visits(
     window = load_window(table.read(spark), as_of, initial)
     if window is None:
         return IngestResult(None, None)
-    lines = batch_lines(log, window)
+    return IngestResult(window, _append(table, batch_lines(log, window), reject_dir, f"for {window[0]}..{window[1]}"))
+
+
+def ingest_late_visits(table: AppendTable, log: DataFrame, reject_dir: str) -> str | None:
+    """Append the purchase visits of `log` dated up to the last stored day that `table` does not hold.
+
+    They are typed, checked and rejected as in `ingest_visits`. Returns the batch, or None when no visit is late.
+    """
+    stored = table.read(log.sparkSession)
+    last = stored.agg(F.max("date")).first()[0]
+    if last is None:
+        return None
+    lines = batch_lines(log, (dt.date.min, last))
+    ids = stored.select(F.col("visitID").alias("stored_id"))
+    late = lines.join(ids, F.col("visitID").try_cast("decimal(20,0)") == F.col("stored_id"), "left_anti")
+    shared_dir(log.sparkSession)
+    late = late.checkpoint()  # the join would make planning the typed lines very slow
+    return None if late.isEmpty() else _append(table, late, reject_dir, f"of late visits up to {last}")
+
+
+def _append(table: AppendTable, lines: DataFrame, reject_dir: str, label: str) -> str:
+    """Append the typed `lines` in one write; when that fails, save them as text and raise `IngestError`."""
     try:
-        batch = table.append(typed_batch(lines), sort_key="visitID")
+        return table.append(typed_batch(lines), sort_key="visitID")
     except Exception as error:
         path = write_rejects(batch_text(lines), f"{reject_dir.rstrip('/')}/rejected={stamp()}")
-        raise IngestError(f"visit batch for {window[0]}..{window[1]} failed: {error}", path) from error
-    return IngestResult(window, batch)
+        raise IngestError(f"visit batch {label} failed: {error}", path) from error

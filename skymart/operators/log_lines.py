@@ -182,9 +182,8 @@ def in_window(log: DataFrame, window: tuple[dt.date, dt.date] | None) -> DataFra
     """
     if window is None:
         return log.where(F.lit(False))
-    start, end = window
-    text_range = F.col("date").between(start.isoformat(), end.isoformat())
-    return log.where(text_range & iso_date("date").between(F.lit(start), F.lit(end)))
+    start, end = (F.lit(day.isoformat()) for day in window)
+    return log.where(F.col("date").between(start, end) & iso_date("date").between(start.cast("date"), end.cast("date")))
 
 
 def late_lines(log: DataFrame, visits: DataFrame) -> DataFrame:

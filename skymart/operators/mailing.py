@@ -224,6 +224,13 @@ def lookup_near_misses(report: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def stale_names(stats: DataFrame, lookup: DataFrame, as_of: dt.date, days: int) -> DataFrame:
+    """Lookup entries whose exact name no row of `stats` has used in the `days` days before `as_of`, and their last use."""
+    used = stats.groupBy("mailing_name").agg(F.max("date").alias("last_used"))
+    entries = lookup.select("mailing_name", "utm_campaign", "transactional").join(used, "mailing_name", "left")
+    return entries.where(F.col("last_used").isNull() | (F.col("last_used") < F.lit(as_of - dt.timedelta(days=days))))
+
+
 COUNTER_PROBLEMS = ("blank_counter", "fraction_counter", "bad_counter")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.orders import BOOKING_KEY
@@ -224,6 +224,44 @@ def category_revenue(pairs: DataFrame) -> DataFrame:
     )
 
 
+def route_tariff_revenue_share(mart: DataFrame) -> DataFrame:
+    """Per route, month of purchase and tariff: bookings and revenue, and their shares of the route's month.
+
+    The windows run over aggregated rows, one for each tariff of a route and month.
+    """
+    route = ["departure", "arrival", "month"]
+    rows = mart.where(F.col("departure") != F.lit("")).withColumn("month", F.trunc("purchaseDate", "month"))
+    sums = rows.groupBy(*route, "tariff").agg(F.count(F.lit(1)).alias("bookings"), F.sum("Revenue").alias("revenue"))
+    whole = Window.partitionBy(*route)
+    total = F.sum("revenue").over(whole)
+    return sums.select(
+        "*",
+        (F.col("bookings") / F.sum("bookings").over(whole)).alias("booking_share"),
+        F.when(total != 0, F.col("revenue") / total).alias("revenue_share"),
+    )
+
+
+def repeat_booking_cohorts(mart: DataFrame) -> DataFrame:
+    """Per month of a client's first booking: who books again how many months later, and for how much.
+
+    Bookings without a purchase time are left out. Each client is first reduced to one row per month.
+    """
+    month = F.trunc("purchaseDate", "month")
+    monthly = (
+        mart.where(F.col("purchaseDate") != F.lit("1970-01-01").cast("date"))
+        .groupBy("clientID", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("Revenue").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("clientID")))
+    )
+    months_after = F.months_between("month", "cohort").cast("int")
+    sums = monthly.groupBy("cohort", months_after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("clients"), F.sum("bookings").alias("bookings"), F.sum("revenue").alias("revenue")
+    )
+    # Every client of a cohort books in its first month, so that month counts them all.
+    everyone = F.max("clients").over(Window.partitionBy("cohort"))
+    return sums.withColumn("retention", F.col("clients") / everyone)
+
+
 def ticket_routes(visits: DataFrame) -> DataFrame:
     """Every purchased ticket line with its route parts, tariff and round-trip type."""
     pairs = purchase_lines(visits).where(F.col("is_ticket"))

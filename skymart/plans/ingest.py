@@ -9,13 +9,15 @@ landed `visits` table as their read-only starting content.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators import ingest as ingest_ops
 from skymart.operators import log_lines as log_ops
-from skymart.operators.orders import aggregate_mart, booked_pairs, orders_mart as mart_over, read_mart
+from skymart.operators.orders import BOOKING_KEY, aggregate_mart, booked_pairs, orders_mart as mart_over, read_mart
 from skymart.operators.visits import distinct_visits
 from skymart.plans.orders import orders_mart_sql
 from skymart.plans.mailing import MAILING_STATS_SQL, stats_frame
@@ -159,11 +161,29 @@ def weekly_job(
     return read_mart(spark, mart)
 
 
-def weekly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The weekly chain over the landed tables, writing into fresh folders of the shared folder."""
+def refreshed_mart(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SnapshotTable:
+    """The mart that the weekly chain over the landed tables stores, in fresh folders of the shared folder."""
     table = visits_table(spark, tables_dir)
     mart = SnapshotTable(run_folder(spark, "orders_mart"))
-    return weekly_job(_log(spark, tables_dir), table, mart, as_of, f"{table.location}_rejects")
+    weekly_job(_log(spark, tables_dir), table, mart, as_of, f"{table.location}_rejects")
+    return mart
+
+
+def weekly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The weekly chain over the landed tables: load new visits, then rebuild the mart."""
+    return read_mart(spark, refreshed_mart(spark, tables_dir, as_of))
+
+
+def weekly_first_load(
+    spark: SparkSession,
+    tables_dir: str,
+    initial_date: dt.date = dt.date(2024, 9, 24),
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The weekly chain of a site without earlier visits: its table starts empty and `initial_date` opens the window."""
+    table = AppendTable(run_folder(spark, "first_visits"), VISITS_SCHEMA)
+    mart = SnapshotTable(run_folder(spark, "orders_mart"))
+    return weekly_job(_log(spark, tables_dir), table, mart, as_of, f"{table.location}_rejects", initial_date)
 
 
 def batch_keys(batch: DataFrame) -> DataFrame:
@@ -191,6 +211,41 @@ def update_mart(spark: SparkSession, visits: AppendTable, batch: str, mart: Snap
     mart.merge(recompute_keys(visits.read(spark), keys), sort_key="visitID")
 
 
+def backfill_late_visits(log: DataFrame, visits: AppendTable, mart: SnapshotTable, reject_dir: str) -> DataFrame:
+    """Load visits that reached the log after their day was loaded, and bring the stored `mart` up to date.
+
+    The late visits are appended to `visits` in one write; of the mart only their bookings are computed
+    anew. A second run finds no late visit and changes nothing. Returns the mart's current rows.
+    """
+    spark = log.sparkSession
+    batch = ingest_ops.ingest_late_visits(visits, log, reject_dir)
+    if batch:
+        update_mart(spark, visits, batch, mart)
+    return read_mart(spark, mart)
+
+
+def erase_clients(
+    log: DataFrame, visits: AppendTable, mart: SnapshotTable, clients: Sequence[int], target: str
+) -> tuple[DataFrame, AppendTable, SnapshotTable]:
+    """The log, visits and mart without the given client ids, stored anew under the folder `target`.
+
+    The new tables never held an erased row. The given ones stay as they are, so that a failed run loses
+    nothing; their folders are to be deleted once the new tables are in use. Mart rows of bookings that no
+    erased visit carried are copied, the others computed from the visits that remain.
+    """
+    spark, ids = log.sparkSession, [Decimal(client) for client in clients]
+    erased = F.coalesce(F.col("clientID").try_cast("decimal(20,0)").isin(ids), F.lit(False))
+    log.where(~erased).write.parquet(f"{target}/visit_log")
+    stored = visits.read(spark)
+    remaining = AppendTable(f"{target}/visits", visits.schema)
+    remaining.append(stored.where(~erased), sort_key="visitID")
+    keys = batch_keys(stored.where(erased))
+    untouched = mart.read(spark, key=[BOOKING_KEY]).join(keys, BOOKING_KEY, "left_anti")
+    new_mart = SnapshotTable(f"{target}/orders_mart")
+    new_mart.replace(untouched.unionByName(recompute_keys(remaining.read(spark), keys)), sort_key="visitID")
+    return spark.read.schema(log.schema).parquet(f"{target}/visit_log"), remaining, new_mart
+
+
 def orders_mart_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Update the stored mart after a load by recomputing only the keys the new batch touches."""
     table = visits_table(spark, tables_dir)
@@ -314,22 +369,22 @@ LOG_QUARANTINE_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _ingest_sql(last_day: str = "2024-10-12") -> str:
-    window = (
-        f"{_DATE} BETWEEN (SELECT max(date) + INTERVAL 1 DAY FROM visits) AND DATE '{last_day}' "
-        "AND purchaseID IS DISTINCT FROM '[]'"
-    )
+def purchase_visits_sql(window: str = f"{_DATE} BETWEEN (SELECT max(date) + INTERVAL 1 DAY FROM visits) AND DATE '2024-10-12'") -> str:
+    """The typed purchase visits of the log lines for which the condition `window` holds, one row per visit id."""
+    window += " AND purchaseID IS DISTINCT FROM '[]'"
     return (
         f"SELECT {_FIELDS} FROM (SELECT *, row_number() OVER (PARTITION BY visitID ORDER BY part_name, line_no) AS rn "
         f"FROM ({_TYPED_LINES} FROM {_DATA} WHERE {window})) WHERE rn = 1"
     )
 
 
-INGEST_VISITS_SQL = _ingest_sql()
+INGEST_VISITS_SQL = purchase_visits_sql()
 INGEST_VISITS_RESUME_SQL = INGEST_VISITS_SQL
 INGEST_VISITS_RERUN_SQL = f"SELECT {_FIELDS} FROM visits UNION ALL {INGEST_VISITS_SQL}"
 WEEKLY_REFRESH_SQL = orders_mart_sql(f"(SELECT {_FIELDS} FROM visits UNION ALL {INGEST_VISITS_SQL})")
 ORDERS_MART_UPSERT_SQL = WEEKLY_REFRESH_SQL
+MART_KEYS_SQL = WEEKLY_REFRESH_SQL[: WEEKLY_REFRESH_SQL.rindex("SELECT max(visitID)")] + "SELECT lkey FROM pairs WHERE pnr <> ''"
+WEEKLY_FIRST_LOAD_SQL = orders_mart_sql(f"({purchase_visits_sql(f"{_DATE} BETWEEN DATE '2024-09-24' AND DATE '2024-10-12'")})")
 
 
 def _list_text(name: str) -> str:

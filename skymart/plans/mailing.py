@@ -96,6 +96,13 @@ def lookup_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lookup_near_misses(_report(spark, tables_dir), _lookup(spark, tables_dir))
 
 
+def stale_mailing_names(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Lookup entries to consider for pruning; the lookup itself stays as it is."""
+    return ops.stale_names(stats_frame(spark, tables_dir, as_of), _lookup(spark, tables_dir), as_of, days)
+
+
 def campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.campaign_performance(stats_frame(spark, tables_dir))
 
@@ -224,6 +231,10 @@ LOOKUP_MISSES_SQL = f"""SELECT {_clean('ReportMessageName')} AS mailing_name, co
 FROM mailing_report WHERE {_clean('ReportMessageName')} NOT IN (SELECT mailing_name FROM campaign_lookup)
 GROUP BY 1"""
 
+STALE_MAILING_NAMES_SQL = f"""SELECT l.mailing_name, l.utm_campaign, l.transactional, max(s.date) AS last_used
+FROM campaign_lookup l LEFT JOIN ({MAILING_STATS_SQL}) s ON l.mailing_name = s.mailing_name
+GROUP BY ALL HAVING max(s.date) IS NULL OR max(s.date) < DATE '2024-09-13'"""
+
 CAMPAIGN_PERFORMANCE_SQL = f"""SELECT utm_campaign, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS report_rows,
   CAST(sum(send) AS BIGINT) AS send, CAST(sum(delivered) AS BIGINT) AS delivered, CAST(sum(opened) AS BIGINT) AS opened,
   CAST(sum(clicked) AS BIGINT) AS clicked, CAST(sum(unsubscribed) AS BIGINT) AS unsubscribed,

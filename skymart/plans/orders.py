@@ -116,6 +116,16 @@ def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_revenue(mart_ops.booked_pairs(_visits(spark, tables_dir)))
 
 
+def route_tariff_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fare mix of each route over months."""
+    return reports.route_tariff_revenue_share(mart_frame(spark, tables_dir))
+
+
+def repeat_booking_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients come back to book, by month of their first booking."""
+    return reports.repeat_booking_cohorts(mart_frame(spark, tables_dir))
+
+
 def mart_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = _visits(spark, tables_dir)
     own, running = (mart_ops.orders_mart(visits, mode, keep_key=True) for mode in (POSITION, RUNNING))
@@ -322,6 +332,25 @@ CLIENT_ORDERS_SQL = _over_mart(
 FROM mart GROUP BY clientID"""
 )
 
+ROUTE_TARIFF_REVENUE_SHARE_SQL = _over_mart(
+    """SELECT departure, arrival, CAST(date_trunc('month', purchaseDate) AS DATE) AS month, tariff, count(*) AS bookings,
+  sum(Revenue) AS revenue, count(*) / sum(count(*)) OVER w AS booking_share,
+  sum(Revenue) / nullif(sum(sum(Revenue)) OVER w, 0) AS revenue_share
+FROM mart WHERE departure <> '' GROUP BY 1, 2, 3, 4
+WINDOW w AS (PARTITION BY departure, arrival, CAST(date_trunc('month', purchaseDate) AS DATE))"""
+)
+
+REPEAT_BOOKING_COHORTS_SQL = _over_mart(
+    """, b AS (SELECT *, min(purchaseDate) OVER (PARTITION BY clientID) AS first_date FROM mart
+  WHERE purchaseDate <> DATE '1970-01-01'),
+c AS (SELECT *, CAST(date_trunc('month', first_date) AS DATE) AS cohort,
+  CAST(date_diff('month', first_date, purchaseDate) AS INTEGER) AS months_after FROM b),
+n AS (SELECT cohort, count(DISTINCT clientID) AS everyone FROM c GROUP BY cohort)
+SELECT cohort, months_after, count(DISTINCT clientID) AS clients, count(*) AS bookings, sum(Revenue) AS revenue,
+  count(DISTINCT clientID) / any_value(everyone) AS retention
+FROM c JOIN n USING (cohort) GROUP BY cohort, months_after"""
+)
+
 CATEGORY_COUNTS_SQL = _over_mart(
     "SELECT PaymentID, PNR, LastName, " + ", ".join(TRACKED_CATEGORIES) + " FROM mart"
 )

@@ -3,7 +3,7 @@
 import pytest
 
 from skymart.checking import differences
-from skymart.plans import ingest, mailing, orders
+from skymart.plans import ingest, log_reports, mailing, orders
 
 TABLES = ["visits", "visit_log", "mailing_report", "campaign_lookup"]
 
@@ -67,6 +67,13 @@ CASES = [
     (ingest, "orders_mart_upsert"),
     (ingest, "visit_batch_export_tsv"),
     (ingest, "mailing_stats_export_tsv"),
+    (ingest, "weekly_first_load"),
+    (orders, "route_tariff_revenue_share"),
+    (orders, "repeat_booking_cohorts"),
+    (mailing, "stale_mailing_names"),
+    (log_reports, "goal_conversion"),
+    (log_reports, "first_touch_attribution"),
+    (log_reports, "campaign_booking_conversion"),
 ]
 
 
