@@ -1,17 +1,19 @@
-"""License notices in texts, with how much of each template is there and where.
+"""Licenses in texts: full license texts, their usual headers and short notices, with coverage and place.
 
 Templates are cut into runs of `RUN` words. Of every `WINDOW` runs in a row only the one with the least
-hash goes into an index from run to template and place (winnowing), so any stretch of a notice that is
-`WINDOW` + `RUN` - 1 words long has an indexed run. Runs found in a text pick candidates, and a banded
-alignment of the template's words with the text around the run decides.
+hash goes into an index from run to template and place (winnowing), so any stretch of a template that is
+`WINDOW` + `RUN` - 1 words long has an indexed run. Runs found in a text pick candidates, and an alignment
+of the template's words with the text around the runs decides. Where several templates fit the same
+place, the one that explains most words of it is reported.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
+from pathlib import Path
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,12 @@ from skymart.llm.common import map_texts, read_table, whole_text
 WORD = re.compile(rb"[a-z0-9]+")
 RUN, WINDOW = 3, 2
 
-#: How far the alignment may drift from the place where the run was found, in words.
+#: How far the alignment may reach beyond the place that the found runs point to, in words.
 BAND = 8
 
+#: Full license texts, one file for each, named by SPDX.
+TEXTS = Path(__file__).parent / "licenses"
+
 #: Standard notices, by the SPDX name of their license.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -37,6 +42,67 @@ NOTICES = {
     "provided that the following conditions are met",
 }
 
+GNU = {
+    "GPL": ("General", ("1", "2", "3")),
+    "LGPL": ("Lesser General", ("2.1", "3")),
+    "LGPL-": ("Library General", ("2",)),
+    "AGPL": ("Affero General", ("3",)),
+    "GFDL": ("Free Documentation", ("1.1", "1.2", "1.3")),
+}
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """License names and the notices and file headers that stand for them."""
+    found = [
+        *NOTICES.items(),
+        ("MIT", "Licensed under the MIT License"),
+        ("ISC", "Licensed under the ISC License"),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+        ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+         "in compliance with the License. You may obtain a copy of the License at"),
+        ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+         "MPL was not distributed with this file, You can obtain one at"),
+    ]
+    for short, (kind, versions) in GNU.items():
+        for version in versions:
+            name = f"{short.rstrip('-')}-{version if '.' in version else version + '.0'}"
+            called = f"GNU {kind} {'License' if short == 'GFDL' else 'Public License'}"
+            header = f"is free software; you can redistribute it and/or modify it under the terms of the {called}"
+            for text in (f"licensed under the {called}, version {version}", f"licensed under the {called} v{version}"):
+                found += [(f"{name}-only", text), (f"{name}-or-later", f"{text} or later")]
+                found.append((f"{name}-or-later", f"{text} or any later version"))
+            found += [
+                (f"{name}-only", f"{header} version {version} as published by the Free Software Foundation"),
+                (f"{name}-only", f"{header} as published by the Free Software Foundation, version {version} of the License"),
+                (f"{name}-or-later", f"{header} as published by the Free Software Foundation; either version {version} "
+                 "of the License, or (at your option) any later version"),
+            ]
+    for short, kind in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            scope = "International" if version == "4.0" else "Unported" if version == "3.0" else "Generic"
+            found += [
+                (f"CC-{short}-{version}", f"Licensed under CC {short} {version}"),
+                (f"CC-{short}-{version}", f"licensed under a Creative Commons {kind} {version} {scope} License"),
+            ]
+    return found
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """License names and their full texts, without places to fill in."""
+    return [(path.stem, re.sub(r"<[^<>]*>", " ", path.read_text("utf-8"))) for path in sorted(TEXTS.glob("*.txt"))]
+
 
 def words_of(text: str) -> list[bytes]:
     return WORD.findall(text.lower().encode())
@@ -50,73 +116,107 @@ def winnowed(words: list[bytes]) -> dict[int, tuple[bytes, ...]]:
     return {i: runs[i] for i in picked}
 
 
-def align(template: list[bytes], words: list[bytes], shift: int, band: int = BAND) -> tuple[int, int, int]:
-    """The most template words found in order near `shift`: their number, the first place and the end.
+def _common(template: list[bytes], words: list[bytes]) -> tuple[int, int]:
+    """The most template words found in order, and the earliest end of a stretch that has them.
 
-    Word i of the template may match words i + shift - band to i + shift + band of the text. Of equally
-    good alignments, the one with the latest first and then the earliest last word is taken.
+    The bits of one number hold a row of the usual table for longest common subsequences (Hyyrö 2004);
+    the sum runs over its top bit when one more word is found.
     """
-    best = {}  # place in the text up to which words are used: (matched, first place, -end)
+    masks: dict[bytes, int] = defaultdict(int)
     for i, word in enumerate(template):
-        low, high = max(0, i + shift - band), min(len(words), i + shift + band + 1)
-        reached, fresh = (0, 0, 0), {}
-        before = {at: value for at, value in best.items() if at >= low}
-        reached = max((value for at, value in best.items() if at < low), default=reached)
-        for at in range(low, high):
-            stay = before.get(at, (0, 0, 0))
-            if words[at] == word:
-                matched, first, _ = reached
-                stay = max(stay, (matched + 1, first if matched else at, -at - 1))
-            fresh[at] = stay
-            reached = max(reached, before.get(at, reached))
-        best = {**{at: value for at, value in best.items() if at < low}, **fresh}
-    matched, first, end = max(best.values(), default=(0, 0, 0))
-    return matched, first, -end
+        masks[word] |= 1 << i
+    full = (1 << len(template)) - 1
+    row, matched, end = full, 0, 0
+    for at, word in enumerate(words, 1):
+        if hits := row & masks.get(word, 0):
+            total = row + hits
+            if total > full:
+                matched, end = matched + 1, at
+            row = (total | (row - hits)) & full
+    return matched, end
+
+
+def align(
+    template: list[bytes], words: list[bytes], low: int, high: int | None = None, after: int = 0
+) -> tuple[int, int, int]:
+    """The most template words found in order near places `low` to `high`: their number, the first place and the end.
+
+    Of equally good alignments, the one with the earliest last and then the latest first word is taken.
+    """
+    begin = max(after, low - BAND)
+    near = words[begin : max(begin, (low if high is None else high) + len(template) + BAND)]
+    matched, end = _common(template, near)
+    back = _common(template[::-1], near[:end][::-1])[1]
+    return matched, begin + end - back, begin + end
 
 
 class LicenseIndex:
     """Templates by their winnowed runs. It holds only the templates, so it is small and goes to every task."""
 
-    def __init__(self, notices: Mapping[str, str], coverage: float):
-        self.templates = {name: words_of(text) for name, text in notices.items()}
+    def __init__(
+        self,
+        notices: Mapping[str, str] | Iterable[tuple[str, str]],
+        coverage: float,
+        texts: Iterable[tuple[str, str]] = (),
+    ):
+        pairs = list(notices.items() if isinstance(notices, Mapping) else notices)
+        self.templates = [(name, words_of(text)) for name, text in [*pairs, *texts]]
         self.coverage = coverage
 
     @cached_property
-    def places(self) -> dict[tuple[bytes, ...], list[tuple[str, int]]]:
+    def runs(self) -> list[dict[int, tuple[bytes, ...]]]:
+        return [winnowed(words) for _, words in self.templates]
+
+    @cached_property
+    def places(self) -> dict[tuple[bytes, ...], list[tuple[int, int]]]:
         found = defaultdict(list)
-        for name, words in self.templates.items():
-            for place, run in winnowed(words).items():
-                found[run].append((name, place))
+        for number, runs in enumerate(self.runs):
+            for place, run in runs.items():
+                found[run].append((number, place))
         return dict(found)
 
-    @cached_property
-    def starters(self) -> frozenset[bytes]:
-        return frozenset(run[0] for run in self.places)
+    def candidates(self, words: list[bytes]) -> list[tuple[int, int, int]]:
+        """Templates, and the least and greatest place where the runs found in the text let them begin.
+
+        With a fifth of the words lost, each in up to `RUN` runs, a tenth of the indexed runs is left.
+        """
+        places, begins = self.places, defaultdict(list)
+        for at, run in enumerate(zip(*(words[k:] for k in range(RUN)))):
+            for number, place in places.get(run, ()):
+                begins[number].append(at - place)
+        found = []
+        for number, starts in begins.items():
+            least, reach = len(self.runs[number]) / 10, len(self.templates[number][1]) // 2
+            if len(starts) < least:
+                continue
+            starts.sort()
+            first = 0
+            for i in range(1, len(starts) + 1):
+                if i == len(starts) or starts[i] - starts[first] > reach:
+                    if i - first >= least / 2:  # a stretch may be cut in two here
+                        found.append((number, starts[first], starts[i - 1]))
+                    first = i
+        return found
 
     def scan(self, text: bytes) -> tuple[list[dict]]:
-        """Notices with at least the wanted coverage; where those of one license overlap, the fullest."""
+        """Licenses with at least the wanted coverage; of those that overlap, the one that fits best."""
         low = text.lower()
         words = WORD.findall(low)
-        starters, places = self.starters, self.places
-        candidates = {
-            (name, at - place)
-            for at in [i for i, word in enumerate(words) if word in starters]
-            for name, place in places.get(tuple(words[at : at + RUN]), ())
-        }
-        found = []
-        for name, shift in candidates:
-            template = self.templates[name]
-            low_end = max(0, shift - BAND)
-            near = words[low_end : max(0, shift + len(template) + BAND)]
-            matched, first, end = align(template, near, shift - low_end)
-            if matched >= self.coverage * len(template):
-                found.append((-matched, name, low_end + first, low_end + end))
+        found = set()
+        for number, least, most in self.candidates(words):
+            name, template = self.templates[number]
+            end = 0
+            while True:  # copies may follow each other closely
+                matched, first, end = align(template, words, least, most, end)
+                if matched < max(1, self.coverage * len(template)):
+                    break
+                found.add((len(template) - 2 * matched, name, first, end, matched / len(template)))
         if not found:
             return ([],)
         spans, kept = [m.span() for m in WORD.finditer(low)], []
-        for matched, name, first, end in sorted(found):
-            if all(name != k["license"] or end <= k["first"] or first >= k["end"] for k in kept):
-                kept.append(dict(license=name, coverage=-matched / len(self.templates[name]), first=first, end=end))
+        for _, name, first, end, coverage in sorted(found):
+            if all(end <= k["first"] or first >= k["end"] for k in kept):
+                kept.append(dict(license=name, coverage=coverage, first=first, end=end))
         for k in kept:
             k["start"] = len(text[: spans[k.pop("first")][0]].decode())
             k["stop"] = len(text[: spans[k.pop("end") - 1][1]].decode())
@@ -127,20 +227,20 @@ def find_licenses(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    notices: Mapping[str, str] = NOTICES,
+    notices: Mapping[str, str] | None = None,
     coverage: float = 0.8,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id` and `licenses`, each with its coverage and span in code points.
 
-    A notice counts when at least `coverage` of its template's words are found in order. A null text has
-    none. Repeated rows get equal results, and an empty table gives an empty result.
+    A license counts when at least `coverage` of a template's words are found in order. Templates are the full
+    license texts, their headers and usual notices, or only `notices` when given. A null text has none. Repeated rows get equal results, and an empty table gives an empty result.
     """
-    index = LicenseIndex(notices, coverage)
+    index = LicenseIndex(notices, coverage) if notices else LicenseIndex(usual_notices(), coverage, license_texts())
     rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     kind = "array<struct<license: string, coverage: double, start: bigint, stop: bigint>>"
     return map_texts(rows, index.scan, f"licenses {kind}")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The license notices of every document."""
+    """The licenses named or given in every document."""
     return find_licenses(read_table(spark, tables_dir, "documents"))

@@ -1,6 +1,13 @@
 """License notices in made-up texts."""
 
-from skymart.llm.license_scan import NOTICES, LicenseIndex, align, find_licenses
+import pytest
+
+from skymart.llm.license_scan import NOTICES, LicenseIndex, align, find_licenses, license_texts, usual_notices
+
+
+@pytest.fixture(scope="module")
+def standard():
+    return LicenseIndex(usual_notices(), 0.8, license_texts())
 
 
 def test_every_notice_is_found_where_it_stands(spark):
@@ -28,3 +35,25 @@ def test_alignment_counts_words_in_order():
     template = [b"a", b"b", b"c", b"d"]
     assert align(template, [b"x", b"a", b"b", b"x", b"d"], 1) == (3, 1, 5)
     assert align(template, [b"d", b"c"], 0)[0] == 1
+
+
+def test_full_license_texts_are_told_apart(standard):
+    for name, text in license_texts():
+        found = standard.scan(f"Some words before.\n{text}\nAnd some after.".encode())[0]
+        assert [f["license"] for f in found] == [name]
+        assert found[0]["coverage"] == 1.0 and found[0]["stop"] - found[0]["start"] > 0.9 * len(text.strip())
+
+
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+         "option) any later version.", "GPL-3.0-or-later"),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+         "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+         "(at your option) any later version.", "LGPL-2.1-or-later"),
+    ],
+)
+def test_file_headers_are_found(standard, text, name):
+    assert [f["license"] for f in standard.scan(text.encode())[0]] == [name]
