@@ -42,6 +42,9 @@ NOTICES = {
     "provided that the following conditions are met",
 }
 
+#: Words that tell versions and variants of a license apart, beside numbers. A notice must have the same ones.
+TELLING = frozenset(b"affero lesser library later nc nd sa noncommercial noderivatives noderivs sharealike".split())
+
 GNU = {
     "GPL": ("General", ("1", "2", "3")),
     "LGPL": ("Lesser General", ("2.1", "3")),
@@ -150,8 +153,16 @@ def align(
     return matched, begin + end - back, begin + end
 
 
+def telling(words: list[bytes]) -> list[bytes]:
+    return [word for word in words if word in TELLING or word.strip(b"v").isdigit()]
+
+
 class LicenseIndex:
-    """Templates by their winnowed runs. It holds only the templates, so it is small and goes to every task."""
+    """Templates by their winnowed runs. It holds only the templates, so it is small and goes to every task.
+
+    Notices must agree in the words that tell versions and variants apart. In full texts the words that
+    differ between licenses decide by their number.
+    """
 
     def __init__(
         self,
@@ -160,6 +171,7 @@ class LicenseIndex:
         texts: Iterable[tuple[str, str]] = (),
     ):
         pairs = list(notices.items() if isinstance(notices, Mapping) else notices)
+        self.notices = len(pairs)
         self.templates = [(name, words_of(text)) for name, text in [*pairs, *texts]]
         self.coverage = coverage
 
@@ -210,7 +222,8 @@ class LicenseIndex:
                 matched, first, end = align(template, words, least, most, end)
                 if matched < max(1, self.coverage * len(template)):
                     break
-                found.add((len(template) - 2 * matched, name, first, end, matched / len(template)))
+                if number >= self.notices or telling(words[first:end]) == telling(template):
+                    found.add((len(template) - 2 * matched, name, first, end, matched / len(template)))
         if not found:
             return ([],)
         spans, kept = [m.span() for m in WORD.finditer(low)], []

@@ -57,3 +57,18 @@ def test_full_license_texts_are_told_apart(standard):
 )
 def test_file_headers_are_found(standard, text, name):
     assert [f["license"] for f in standard.scan(text.encode())[0]] == [name]
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0-only"]),
+        ("Licensed under CC BY 4.0. Licensed under CC BY 4.0", ["CC-BY-4.0", "CC-BY-4.0"]),
+        ("Licensed under CC BY-NC-ND 3.0", ["CC-BY-NC-ND-3.0"]),
+        ("This work is licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0-only"]),
+    ],
+)
+def test_versions_and_variants_are_told_apart(standard, text, names):
+    assert [f["license"] for f in standard.scan(text.encode())[0]] == names
+    few = LicenseIndex(NOTICES, 0.8).scan(text.encode())[0]
+    assert {f["license"] for f in few} <= set(names)
