@@ -112,8 +112,8 @@ def find_secrets(
     """One row per row of `docs`: `doc_id`, `text_sha256` and `secrets`, the matches in order.
 
     Each match has its kind, start and stop in code points, its value's SHA-256, the distinct
-    repositories and owners of that value, and `live`. A value with more than `max_owners` owners is a
-    copied example. A null text has no matches; a null owner or repository counts as one of its own. Repeated
+    repositories and owners of that value, and `live`. Copies of one text count once. A value with more than
+    `max_owners` owners is a copied example. A null text has no matches; a null owner or repository counts as one of its own. Repeated
     rows get equal results, and an empty table gives an empty result.
     """
     repository = F.to_json(F.struct(*(F.col(c) for c in repository_columns)))
@@ -126,7 +126,10 @@ def find_secrets(
     )
     scanned = stored(map_texts(rows, scan_text, f"found array<{SPAN}>"), "secret_scan")
     found = scanned.where("found IS NOT NULL")
-    spans = found.select("text_sha256", "owner", "repository", F.explode("found").alias("span"))
+    # Copies of one text are one use of its secrets, so a text counts for its least owner and repository only.
+    origin = F.min(F.struct("owner", "repository")).alias("origin")
+    once = found.groupBy("text_sha256").agg(origin, F.first("found").alias("found"))
+    spans = once.select("text_sha256", "origin.*", F.explode("found").alias("span"))
     owners = value_owners(spans.select("owner", "repository", "span.value", "span.random"), max_owners)
     # The same text has the same matches wherever it occurs, so each text is judged once.
     texts = spans.select("text_sha256", "span.kind", "span.start", "span.stop", "span.value").distinct()
