@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,18 @@ class PieceEncoder:
         """The text that `encode_all` made `ids` of."""
         return b"".join(map(self.text_of.__getitem__, ids)).decode()[1:]
 
+    @cached_property
+    def table(self) -> pa.Array:
+        """The bytes of each piece by its id."""
+        return pa.array([self.text_of.get(i) for i in range(max(self.text_of) + 1)], pa.binary())
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The same as `decode` for each list; null for null."""
+        begin, end = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+        pieces = self.table.take(ids.values.slice(begin, end - begin))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, begin), pieces), b"")
+        return pc.if_else(ids.is_valid(), pc.binary_replace_slice(joined, 0, 1, b""), None).cast(pa.string())
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(model: bytes) -> PieceEncoder:
@@ -120,19 +133,22 @@ def encode_pieces(
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """`doc_id` and `text` from the result of `encode_pieces`; null ids give a null text."""
+    """The rows of `encode_pieces` with the `text` that their ids stand for; null ids give a null text."""
     contents = vocabulary(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = piece_encoder(contents).decode
+        encoder = piece_encoder(contents)
         for batch in batches:
-            texts = [decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                texts = encoder.decode_all(part.column(1))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_pieces(read_table(spark, tables_dir, "documents"))
+    """The piece ids of every document, and a digest of the text that they decode to."""
+    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents")))
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))

@@ -1,11 +1,12 @@
 """Best-scoring pieces against trying every segmentation, and an exact round trip."""
 
+import hashlib
 import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skymart.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces, vocabulary
+from skymart.llm.piece_encoding import PieceEncoder, decode_pieces, document_pieces, encode_pieces, vocabulary
 
 ENCODER = PieceEncoder(vocabulary())
 
@@ -38,3 +39,14 @@ def test_table_round_trip(spark, data_dir):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     assert {r["doc_id"]: r["text"] for r in decode_pieces(encode_pieces(docs)).collect()} == texts
     assert encode_pieces(docs.limit(0)).count() == 0
+
+
+def test_document_pieces_decode_to_their_text(spark, data_dir):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
+    got = {r["doc_id"]: r["text_sha256"] for r in document_pieces(spark, f"{data_dir}/odd").collect()}
+    assert got == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in texts.items()}
+
+
+def test_null_ids_decode_to_null(spark):
+    rows = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
+    assert {r["doc_id"]: r["text"] for r in decode_pieces(rows).collect()} == {1: None, 2: ""}
