@@ -74,7 +74,7 @@ def exact_duplicates(
 
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, with all their columns."""
+    """The rows of `docs` that stay, with all their columns: one for each text, also of empty and null ones."""
     kept = exact_duplicates(docs, id_column, text_column).where("kept")
     return one_row_each(docs, kept, id_column, text_digest(lower_ascii(whole_text(text_column))))
 

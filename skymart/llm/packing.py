@@ -184,6 +184,7 @@ def token_pieces(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(owner), *columns], names=["doc_id", "piece", "start", "length", "ids"]
             )
+        encoder.end_task()
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")

@@ -190,7 +190,11 @@ def judge_texts(
 def without_rejected(
     docs: DataFrame, text_column: str = "text", rules: Iterable[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """The rows of `docs` that no rule rejects, with all their columns."""
+    """The rows of `docs` that no rule rejects, with all their columns.
+
+    A null text counts as empty and is rejected, repeated rows are judged alike, and an empty table gives an
+    empty result.
+    """
     ordered = cascade_order(docs, text_column, [*rules], sample_rows)
     place = docs.columns.index(text_column)
 

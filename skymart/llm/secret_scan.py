@@ -37,7 +37,7 @@ BASE_KINDS = (
 MORE_KINDS = (
     ("bearer", re.compile(r"(?:Bearer|Basic)\x20+([A-Za-z0-9+/_.=-]+)"), 1, 16),
     ("prefixed", re.compile(r"\b(?:gh[opsu]|sk|pk|rk|xox[abprs])[_-][A-Za-z0-9_-]+"), 0, 20),
-    ("web_token", re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),
     ("url_login", re.compile(r"://[^\s/:@]+:([^\s/:@]+)@"), 1, 6),
 )
 KIND_PLACE = {kind[0]: place for place, kind in enumerate((*BASE_KINDS, *MORE_KINDS))}
@@ -88,16 +88,21 @@ def span_text(spans: Column) -> Column:
 
 
 def value_owners(spans: DataFrame, max_owners: int) -> DataFrame:
-    """For each secret value of `spans`: its distinct repositories and owners, and whether it looks live."""
-    values = spans.groupBy("value", "owner", "repository").agg(F.max("random").alias("random"))
+    """For each secret value of `spans`: its distinct repositories, owners and texts, and whether it looks live.
+
+    A value is a copied example when more than `max_owners` owners have it and it stands in more than as many
+    texts. One text that many have copied says nothing about the secrets in it.
+    """
+    values = spans.groupBy("value", "owner", "repository", "text_sha256").agg(F.max("random").alias("random"))
     return (
         values.groupBy("value")
         .agg(
             F.countDistinct("repository").alias("repositories"),
             F.countDistinct("owner").alias("owners"),
+            F.countDistinct("text_sha256").alias("texts"),
             F.max("random").alias("random"),
         )
-        .withColumn("live", F.col("random") & (F.col("owners") <= max_owners))
+        .withColumn("live", F.col("random") & (F.least("owners", "texts") <= max_owners))
     )
 
 
@@ -111,10 +116,10 @@ def find_secrets(
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `text_sha256` and `secrets`, the matches in order.
 
-    Each match has its kind, start and stop in code points, its value's SHA-256, the distinct
-    repositories and owners of that value, and `live`. Copies of one text count once. A value with more than
-    `max_owners` owners is a copied example. A null text has no matches; a null owner or repository counts as one of its own. Repeated
-    rows get equal results, and an empty table gives an empty result.
+    Each match has its kind, start and stop in code points, its value's SHA-256, the distinct repositories,
+    owners and texts of that value over all rows, and `live` (see `value_owners`). A null text has no
+    matches; a null owner or repository counts as one of its own. Repeated rows get equal results, and an
+    empty table gives an empty result.
     """
     repository = F.to_json(F.struct(*(F.col(c) for c in repository_columns)))
     rows = docs.select(
@@ -126,16 +131,14 @@ def find_secrets(
     )
     scanned = stored(map_texts(rows, scan_text, f"found array<{SPAN}>"), "secret_scan")
     found = scanned.where("found IS NOT NULL")
-    # Copies of one text are one use of its secrets, so a text counts for its least owner and repository only.
-    origin = F.min(F.struct("owner", "repository")).alias("origin")
-    once = found.groupBy("text_sha256").agg(origin, F.first("found").alias("found"))
-    spans = once.select("text_sha256", "origin.*", F.explode("found").alias("span"))
-    owners = value_owners(spans.select("owner", "repository", "span.value", "span.random"), max_owners)
+    once = found.groupBy("text_sha256", "owner", "repository").agg(F.first("found").alias("found"))
+    spans = once.select("text_sha256", "owner", "repository", F.explode("found").alias("span"))
+    owners = value_owners(spans.select("text_sha256", "owner", "repository", "span.value", "span.random"), max_owners)
     # The same text has the same matches wherever it occurs, so each text is judged once.
     texts = spans.select("text_sha256", "span.kind", "span.start", "span.stop", "span.value").distinct()
     places = F.create_map(*(F.lit(x) for pair in KIND_PLACE.items() for x in pair))
     match = F.struct(
-        "start", places[F.col("kind")].alias("place"), "kind", "stop", "value", "repositories", "owners", "live"
+        "start", places[F.col("kind")].alias("place"), "kind", "stop", "value", "repositories", "owners", "texts", "live"
     )
     judged = texts.join(owners, "value").groupBy("text_sha256").agg(F.sort_array(F.collect_list(match)).alias("secrets"))
     known = [kind[0] for kind in BASE_KINDS]
@@ -155,7 +158,8 @@ def mask_live_secrets(
 ) -> DataFrame:
     """`docs` with every live secret in its texts replaced by `mark`; copied examples and all rows stay.
 
-    Takes the options of `find_secrets`. A column `n_chars`, when there is one, is set to the new length.
+    Takes the options of `find_secrets`. A column `n_chars`, when there is one, is set to the new length. Null
+    texts stay null, repeated rows are masked alike, and an empty table gives an empty result.
     """
     live = F.filter("secrets", lambda s: s["live"])
     texts = find_secrets(docs, id_column, text_column, **options).select("text_sha256", live.alias("live"))

@@ -172,7 +172,11 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int
 ) -> DataFrame:
-    """The rows of `docs` with one document of each group: the one with the least id, with all columns."""
+    """The rows of `docs` with one document of each group: the one with the least id, with all columns.
+
+    A null text counts as empty, and a null id loses to any other. Of repeated rows one stays. An empty table
+    gives an empty result.
+    """
     found = near_duplicates(docs, id_column, text_column, **options)
     counted = found.groupBy("component", "doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("copies"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256", "copies")).alias("first")

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-#: After so many words a worker keeps only those that it meets again, and forgets the others.
-REMEMBERED = 500_000
+#: When the words it remembers take so many bytes, a worker keeps only those that it meets again.
+REMEMBERED = 64 << 20
+
+#: The dictionary entry and the two objects of a word, without their letters and ids.
+WORD_BYTES = 150
+
+#: How many words a worker remembers from one task to the next. The first ones met are mostly the common ones.
+KEPT_WORDS = 150_000
 
 #: Byte-level vocabularies write a byte that does not print as the next letter from U+0100 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -36,6 +44,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.ids: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers, without special tokens around them."""
@@ -47,10 +56,20 @@ class WordEncoder:
             self._learn(words)
             return b"".join(map(self.ids.__getitem__, words))
 
+    def end_task(self) -> None:
+        """Forgets all but the first words, so that an idle worker holds little memory."""
+        self.ids, self.earlier = dict(islice(self.ids.items(), KEPT_WORDS)), {}
+        self.size = self._bytes(self.ids)
+
+    def _bytes(self, words: Collection[bytes]) -> int:
+        """At most so many bytes are taken by these words; each letter has an id of 4 bytes at worst."""
+        return WORD_BYTES * len(words) + 5 * sum(map(len, words))
+
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.ids) > REMEMBERED:
-            self.ids, self.earlier = {}, self.ids
+        if self.size > REMEMBERED:
+            self.ids, self.earlier, self.size = {}, self.ids, 0
         new = [word for word in dict.fromkeys(words) if word not in self.ids]
+        self.size += self._bytes(new)
         self.ids |= {word: self.earlier[word] for word in new if word in self.earlier}
         new = [word for word in new if word not in self.ids]
         # "word." is a word and a full stop, each of which is more often known than both together.
@@ -84,5 +103,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: str) -> WordEncoder:
-    """One encoder for each worker process, kept from task to task."""
+    """One encoder for each worker process; a task that is done with it calls `end_task`."""
     return WordEncoder(vocabulary)
