@@ -3,6 +3,9 @@
 Each stage takes the documents that the stage before it kept and returns documents with the same
 columns, except for the last, which returns the packed pieces. What a stage returns is written to the
 session's shared folder and read again, so a lost executor never sends the job back over earlier stages.
+
+Null texts count as empty ones, which the quality rules reject. Rows that repeat both id and text are one
+document from `exact_dedup` on. Every stage turns an empty table into an empty one.
 """
 
 from __future__ import annotations
