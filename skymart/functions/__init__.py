@@ -12,7 +12,8 @@ from skymart.functions.dates import (
     minute_text,
     second_text,
 )
-from skymart.functions.numbers import counter_value, decimal_number
+from skymart.functions.digests import row_digest
+from skymart.functions.numbers import counter_value, decimal_number, plain_number
 from skymart.functions.log_text import (
     array_text,
     parse_id,
@@ -38,7 +39,9 @@ __all__ = [
     "second_text",
     "parse_id",
     "parse_list",
+    "plain_number",
     "reverse_route",
+    "row_digest",
     "text_or_empty",
     "trip_type",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymart.functions.dates import second_text
+from skymart.functions.numbers import plain_number
 
 # Possessive repeats (`*+`) never go back, so a list may have any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -126,6 +127,8 @@ def array_text(arr: Column, element_type: T.DataType, escape: bool = True) -> Co
         body = F.transform(
             arr, lambda x: F.concat(F.lit("'"), second_text(x), F.lit("'"))
         )
+    elif isinstance(element_type, T.DoubleType):
+        body = F.transform(arr, plain_number)
     else:
         body = F.transform(arr, lambda x: x.cast("string"))
     return F.concat(F.lit("["), F.array_join(body, ","), F.lit("]"))

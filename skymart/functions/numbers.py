@@ -30,3 +30,18 @@ def counter_value(c: Column | str, name: str = "counter") -> Column:
         .when(number.isNull(), F.raise_error(message))
         .otherwise(rounded)
     )
+
+
+def plain_number(value: Column) -> Column:
+    """A double in the fewest digits that read back as it, without exponent: `6811`, `10000000`, `99.5`, `0.00001`."""
+    text = value.cast("string")
+    mantissa = F.ltrim(F.split_part(text, F.lit("E"), F.lit(1)), F.lit("-"))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    shift = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    point = F.length(F.split_part(mantissa, F.lit("."), F.lit(1))) + shift
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    whole = F.substring(padded, F.lit(1), F.greatest(point, F.lit(1)))
+    part = F.rtrim(F.substring(padded, F.greatest(point, F.lit(1)) + 1, F.length(padded)), F.lit("0"))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    plain = F.concat(sign, whole, F.when(part != "", F.concat(F.lit("."), part)).otherwise(""))
+    return F.when(text.rlike("[0-9]"), plain).otherwise(text)

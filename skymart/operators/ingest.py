@@ -9,16 +9,17 @@ aggregation so that even a visit copied into a third of all lines is reduced on
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions import text_or_empty
+from skymart.functions import iso_date, text_or_empty
 from skymart.operators.log_lines import clean_text, has_purchase, in_window, load_window, typed_fields
 from skymart.schemas import VISIT_FIELDS, VISITS_SCHEMA
 from skymart.session import shared_dir
-from skymart.sources.tables import AppendTable, stamp
+from skymart.sources.tables import AppendTable, in_days, stamp
 from skymart.sources.text_export import write_rejects
 
 
@@ -94,18 +95,42 @@ def ingest_late_visits(table: AppendTable, log: DataFrame, reject_dir: str) -> s
     last = stored.agg(F.max("date")).first()[0]
     if last is None:
         return None
-    lines = batch_lines(log, (dt.date.min, last))
-    ids = stored.select(F.col("visitID").alias("stored_id"))
-    late = lines.join(ids, F.col("visitID").try_cast("decimal(20,0)") == F.col("stored_id"), "left_anti")
-    shared_dir(log.sparkSession)
-    late = late.checkpoint()  # the join would make planning the typed lines very slow
+    late = _without_stored(batch_lines(log, (dt.date.min, last)), stored)
     return None if late.isEmpty() else _append(table, late, reject_dir, f"of late visits up to {last}")
 
 
-def _append(table: AppendTable, lines: DataFrame, reject_dir: str, label: str) -> str:
+def reload_visit_days(
+    table: AppendTable, log: DataFrame, reject_dir: str, first: dt.date, last: dt.date
+) -> str | None:
+    """Store the visits of the days from `first` to `last` anew, as far as `log` has lines of them.
+
+    Purchase visits of these days take the place of all stored ones, in one write. A visit that is also stored
+    under a day that stays is left out. Lines are typed, checked and rejected as in `ingest_visits`. Returns the
+    batch, or None when the log has no line of any such day.
+    """
+    lines = in_window(log, (first, last))
+    days = sorted(r[0] for r in lines.select(iso_date("date")).distinct().collect())  # no more than the range has
+    if not days:
+        return None
+    remaining = table.read(log.sparkSession).where(~in_days("date", days))
+    new = _without_stored(lines.where(has_purchase()), remaining)
+    return _append(table, new, reject_dir, f"of the reloaded days {first}..{last}", days)
+
+
+def _without_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of visits that `stored` does not hold."""
+    ids = stored.select(F.col("visitID").alias("stored_id"))
+    left = lines.join(ids, F.col("visitID").try_cast("decimal(20,0)") == F.col("stored_id"), "left_anti")
+    shared_dir(lines.sparkSession)
+    return left.checkpoint()  # the join would make planning the typed lines very slow
+
+
+def _append(
+    table: AppendTable, lines: DataFrame, reject_dir: str, label: str, replaces: Sequence[dt.date] = ()
+) -> str:
     """Append the typed `lines` in one write; when that fails, save them as text and raise `IngestError`."""
     try:
-        return table.append(typed_batch(lines), sort_key="visitID")
+        return table.append(typed_batch(lines), sort_key="visitID", replaces=replaces)
     except Exception as error:
         path = write_rejects(batch_text(lines), f"{reject_dir.rstrip('/')}/rejected={stamp()}")
         raise IngestError(f"visit batch {label} failed: {error}", path) from error

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skymart.functions import delete_chars, iso_date, parse_id, text_or_empty
+from skymart.functions import delete_chars, iso_date, parse_id, row_digest, text_or_empty
 from skymart.functions.log_text import list_ok, read_list
 from skymart.schemas import LOG_HEADER_PREFIX, VISIT_FIELDS, VISITS_SCHEMA
 
@@ -130,13 +130,15 @@ def parts_summary(log: DataFrame) -> DataFrame:
 def repeated_lines(log: DataFrame) -> DataFrame:
     """Groups of data lines equal in all 25 fields (NULL equal to NULL) that occur more than once.
 
-    Distinct parts are counted by a first aggregation on (fields, part), so no group's list of lines
-    is ever gathered in one place; both aggregations are partial on the map side.
+    A digest stands for the 25 fields, so their text is never shuffled. Distinct parts are counted by a
+    first aggregation on (digest, part), so no group's list of lines is ever gathered in one place; both
+    aggregations are partial on the map side.
     """
-    per_part = data_lines(log).groupBy(*VISIT_FIELDS, "part_name").agg(
+    lines = data_lines(log).select(*LINE_ID, "visitID", "date", row_digest(VISIT_FIELDS).alias("digest"))
+    per_part = lines.groupBy("digest", "visitID", "date", "part_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line")
     )
-    groups = per_part.groupBy(*VISIT_FIELDS).agg(
+    groups = per_part.groupBy("digest", "visitID", "date").agg(
         F.sum("n").cast("long").alias("copies"),
         F.count(F.lit(1)).alias("parts"),
         F.min(F.struct("part_name", "first_line")).alias("first"),

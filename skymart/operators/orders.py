@@ -68,11 +68,13 @@ def aggregate_mart(
     Counts are of lines per category (case-sensitive); ids, traffic fields, revenue, tariff, trip type,
     date and time are independent maxima (strings by bytes, so '' < 'OW' < 'RT'); the route is that of
     the first pair by (visitID, purchase position, line position), or of any pair with
-    `first_route="any"`, as an unordered first value would give. With `keep_key` the whole booking key
+    `first_route="any"`, as an unordered first value would give. A ticket without a product id has no trip
+    type. With `keep_key` the whole booking key
     comes first, for tables that are updated by key.
     """
     order = F.struct("visitID", "purchase_pos", "line_pos") if first_route == "least" else None
     tariff = F.when(F.col("is_ticket"), F.col("variant")).otherwise(F.lit(""))
+    trip = F.when(F.col("product_id") != F.lit(""), F.col("trip")).otherwise(F.lit(""))
     aggregated = pairs.groupBy("purchase_key").agg(
         F.max("visitID").alias("visitID"),
         F.max("clientID").alias("clientID"),
@@ -81,7 +83,7 @@ def aggregate_mart(
         F.max("revenue").alias("Revenue"),
         _first_route(order).alias("route"),
         F.max(tariff).alias("tariff"),
-        F.max("trip").alias("type"),
+        F.max(trip).alias("type"),
         F.max(F.to_date("purchase_time")).alias("purchaseDate"),
         F.max(clock_text("purchase_time")).alias("purchaseTime"),
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions import clock_text, element_or, epoch, key_part, trip_type
+from skymart.functions import clock_text, element_or, epoch, key_part, row_digest, trip_type
 from skymart.schemas import TICKET, VISIT_FIELDS
 
 POSITION = "position"
@@ -27,10 +27,11 @@ MODES = (POSITION, RUNNING)
 def distinct_visits(visits: DataFrame) -> DataFrame:
     """One row per distinct visits row, comparing all 25 columns (arrays element by element).
 
-    Rows that share a visitID but differ in any column all stay. The aggregation is partial on the
-    map side, so a row copied many times is collapsed before the shuffle.
+    Rows that share a visitID but differ in any column all stay. Rows are compared by a digest of all
+    columns, so that of the columns only those that a job goes on to use are shuffled. The aggregation is
+    partial on the map side, so a row copied many times is collapsed before the shuffle.
     """
-    return visits.select(*VISIT_FIELDS).dropDuplicates()
+    return visits.select(*VISIT_FIELDS, row_digest(VISIT_FIELDS).alias("digest")).dropDuplicates(["digest"]).drop("digest")
 
 
 def visit_purchases(visits: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.functions import row_digest
 from skymart.operators import ingest as ingest_ops
 from skymart.operators import log_lines as log_ops
 from skymart.operators.orders import BOOKING_KEY, aggregate_mart, booked_pairs, orders_mart as mart_over, read_mart
@@ -23,7 +25,7 @@ from skymart.plans.orders import orders_mart_sql
 from skymart.plans.mailing import MAILING_STATS_SQL, stats_frame
 from skymart.schemas import MAILING_STATS_NAMES, VISIT_FIELDS, VISITS_SCHEMA
 from skymart.session import run_folder
-from skymart.sources.tables import AppendTable, SnapshotTable, read_input
+from skymart.sources.tables import REMOVED, AppendTable, SnapshotTable, in_days, read_input
 from skymart.sources.text_export import read_tsv, write_tsv
 
 DEFAULT_AS_OF = dt.date(2024, 10, 13)
@@ -98,7 +100,8 @@ def visits_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit ids stored more than once, with copies and distinct versions (two partial aggregations)."""
-    versions = _visits(spark, tables_dir).groupBy(*VISIT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    rows = _visits(spark, tables_dir).select("visitID", row_digest(VISIT_FIELDS).alias("digest"))
+    versions = rows.groupBy("visitID", "digest").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("visitID").agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
@@ -157,10 +160,16 @@ def weekly_job(
     """
     spark = log.sparkSession
     ingest_ops.ingest_visits(visits, log, as_of, reject_dir, initial)
-    mart.replace(mart_over(visits.read(spark), keep_key=True), sort_key="visitID")
+    rebuild_mart(spark, visits, mart)
     return read_mart(spark, mart)
 
 
+def rebuild_mart(spark: SparkSession, visits: AppendTable, mart: SnapshotTable) -> None:
+    """Store the mart over all visits as a new complete version, which records the visit batches it covers."""
+    covers = visits.batches(spark)
+    mart.replace(mart_over(visits.read(spark), keep_key=True), sort_key="visitID", covers=covers)
+
+
 def refreshed_mart(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SnapshotTable:
     """The mart that the weekly chain over the landed tables stores, in fresh folders of the shared folder."""
     table = visits_table(spark, tables_dir)
@@ -205,23 +214,51 @@ def recompute_keys(visits: DataFrame, keys: DataFrame) -> DataFrame:
     return aggregate_mart(pairs, keep_key=True)
 
 
-def update_mart(spark: SparkSession, visits: AppendTable, batch: str, mart: SnapshotTable) -> None:
-    """Bring the stored `mart` up to date with a newly loaded `batch`; rows of other keys stay as they are."""
-    keys = batch_keys(visits.read_batch(spark, batch))
-    mart.merge(recompute_keys(visits.read(spark), keys), sort_key="visitID")
+def update_mart(spark: SparkSession, visits: AppendTable, mart: SnapshotTable) -> None:
+    """Bring the stored `mart` up to date with every visit batch that it does not cover yet.
+
+    That includes batches whose own run stopped before it came to the mart. Only bookings that occur in such a
+    batch, or in rows that it replaced, are computed anew; rows of other bookings stay as they are.
+    """
+    covered = mart.covered(spark)
+    pending = [batch for batch in visits.batches(spark) if batch not in covered]
+    if not pending:
+        return
+    touched = [visits.read_batches(spark, pending)]
+    for batch in pending:
+        days = visits.replaced_days(spark, batch)
+        if days:
+            touched.append(visits.read(spark, before=batch).where(in_days("date", days)))
+    keys = batch_keys(reduce(DataFrame.unionByName, touched))
+    rows = recompute_keys(visits.read(spark), keys)
+    if len(touched) > 1:  # bookings of replaced visits may have no visit left
+        rows = keys.join(rows, BOOKING_KEY, "left").withColumn(REMOVED, F.col("visitID").isNull())
+    mart.merge(rows, sort_key="visitID", covers=pending)
 
 
 def backfill_late_visits(log: DataFrame, visits: AppendTable, mart: SnapshotTable, reject_dir: str) -> DataFrame:
     """Load visits that reached the log after their day was loaded, and bring the stored `mart` up to date.
 
     The late visits are appended to `visits` in one write; of the mart only their bookings are computed
-    anew. A second run finds no late visit and changes nothing. Returns the mart's current rows.
+    anew. A second run finds no late visit and changes nothing, unless the first one stopped before it came to
+    the mart: then it completes the mart. Returns the mart's current rows.
     """
-    spark = log.sparkSession
-    batch = ingest_ops.ingest_late_visits(visits, log, reject_dir)
-    if batch:
-        update_mart(spark, visits, batch, mart)
-    return read_mart(spark, mart)
+    ingest_ops.ingest_late_visits(visits, log, reject_dir)
+    update_mart(log.sparkSession, visits, mart)
+    return read_mart(log.sparkSession, mart)
+
+
+def reload_days(
+    log: DataFrame, visits: AppendTable, mart: SnapshotTable, reject_dir: str, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Replace the stored visits of given days by the log's, after an incomplete load, and update the `mart`.
+
+    A booking that only removed visits carried disappears from the mart. When a run stops between the two
+    tables, the next one completes the mart. Returns the mart's current rows.
+    """
+    ingest_ops.reload_visit_days(visits, log, reject_dir, first, last)
+    update_mart(log.sparkSession, visits, mart)
+    return read_mart(log.sparkSession, mart)
 
 
 def erase_clients(
@@ -242,7 +279,8 @@ def erase_clients(
     keys = batch_keys(stored.where(erased))
     untouched = mart.read(spark, key=[BOOKING_KEY]).join(keys, BOOKING_KEY, "left_anti")
     new_mart = SnapshotTable(f"{target}/orders_mart")
-    new_mart.replace(untouched.unionByName(recompute_keys(remaining.read(spark), keys)), sort_key="visitID")
+    new_rows = untouched.unionByName(recompute_keys(remaining.read(spark), keys))
+    new_mart.replace(new_rows, sort_key="visitID", covers=remaining.batches(spark))
     return spark.read.schema(log.schema).parquet(f"{target}/visit_log"), remaining, new_mart
 
 
@@ -250,10 +288,9 @@ def orders_mart_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
     """Update the stored mart after a load by recomputing only the keys the new batch touches."""
     table = visits_table(spark, tables_dir)
     mart_table = SnapshotTable(run_folder(spark, "orders_mart"))
-    mart_table.replace(mart_over(table.read(spark), keep_key=True), sort_key="visitID")
-    result = run_ingest(spark, table, _log(spark, tables_dir), as_of)
-    if result.batch:
-        update_mart(spark, table, result.batch, mart_table)
+    rebuild_mart(spark, table, mart_table)
+    run_ingest(spark, table, _log(spark, tables_dir), as_of)
+    update_mart(spark, table, mart_table)
     return read_mart(spark, mart_table)
 
 
@@ -393,6 +430,8 @@ def _list_text(name: str) -> str:
         element = "'''' || x || ''''"
     elif kind == "TIMESTAMP[]":
         element = "'''' || strftime(x, '%Y-%m-%d %H:%M:%S') || ''''"
+    elif kind == "DOUBLE[]":
+        element = "CASE WHEN x = trunc(x) THEN CAST(CAST(x AS HUGEINT) AS VARCHAR) ELSE CAST(x AS VARCHAR) END"
     else:
         element = "CAST(x AS VARCHAR)"
     return f"'[' || array_to_string(list_transform({name}, lambda x: {element}), ',') || ']'"

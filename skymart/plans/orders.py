@@ -262,7 +262,7 @@ _MART_SELECT = f"""SELECT max(visitID) AS visitID, max(clientID) AS clientID, ma
   arg_min(CASE WHEN cat = 'ticket' THEN split_part(pid, '-', 1) ELSE '' END, (visitID, j, i)) AS departure,
   arg_min(CASE WHEN cat = 'ticket' THEN split_part(pid, '-', 2) ELSE '' END, (visitID, j, i)) AS arrival,
   max(CASE WHEN cat = 'ticket' THEN var ELSE '' END) AS tariff,
-  max(trip) AS type,
+  max(CASE WHEN pid = '' THEN '' ELSE trip END) AS type,
   max(CAST(ptime AS DATE)) AS purchaseDate,
   max(strftime(ptime, '%H:%M:%S')) AS purchaseTime
 FROM pairs WHERE pnr <> '' GROUP BY lkey"""

@@ -5,10 +5,16 @@
 write committed, so readers never see a half-written table and a failed refresh leaves the previous
 version current. `AppendTable` stores each loaded batch in its own `batch=<stamp>` folder, written by
 one job, so a batch is either wholly present or absent.
+
+What is known about a folder is written before the folder itself, so it is there whenever the folder
+counts: which batches of its source table a version covers (`covers/`), and which days of earlier batches
+a batch replaces (`days/`). A job that updates one table from another compares the two, and so finds what
+a stopped run left undone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -62,6 +68,19 @@ def clustered(df: DataFrame, key: str, partitions: int | None = None) -> DataFra
     return ranged.sortWithinPartitions(key)
 
 
+#: In a merge version, true for a key whose row is to go.
+REMOVED = "__removed"
+
+
+def _write_record(spark: SparkSession, path: str, values: Iterable, kind: str) -> None:
+    spark.createDataFrame([(value,) for value in values], f"value {kind}").coalesce(1).write.parquet(path)
+
+
+def _read_record(spark: SparkSession, path: str, kind: str) -> list:
+    """The values of a record; empty when there is none."""
+    return [r[0] for r in spark.read.schema(f"value {kind}").parquet(path).collect()] if fs.exists(spark, path) else []
+
+
 class SnapshotTable:
     """A table replaced whole, or merged by key, one committed version folder at a time."""
 
@@ -75,22 +94,41 @@ class SnapshotTable:
     def exists(self, spark: SparkSession) -> bool:
         return any(n.endswith("-full") for n in self._versions(spark))
 
-    def replace(self, df: DataFrame, sort_key: str | None = None) -> str:
-        """Write `df` as the new complete version; the old one stays current until this commits."""
-        out = clustered(df, sort_key) if sort_key else df
-        path = f"{self.location}/version={stamp()}-full"
-        out.write.mode("errorifexists").parquet(path)
-        return path
+    def _write(self, kind: str, df: DataFrame, sort_key: str | None, covers: Iterable[str]) -> str:
+        out, name, batches = clustered(df, sort_key) if sort_key else df, f"version={stamp()}-{kind}", sorted(covers)
+        if batches:
+            _write_record(df.sparkSession, f"{self.location}/covers/{name}", batches, "string")
+        out.write.mode("errorifexists").parquet(f"{self.location}/{name}")
+        return f"{self.location}/{name}"
+
+    def replace(self, df: DataFrame, sort_key: str | None = None, covers: Iterable[str] = ()) -> str:
+        """Write `df` as the new complete version; the old one stays current until this commits.
+
+        `covers` names the batches of the table's source that went into `df`.
+        """
+        return self._write("full", df, sort_key, covers)
 
-    def merge(self, rows: DataFrame, sort_key: str | None = None) -> str:
+    def merge(self, rows: DataFrame, sort_key: str | None = None, covers: Iterable[str] = ()) -> str:
         """Write `rows` as a merge version: each replaces the current row of its key, or is added.
 
-        Only the given rows are written; rows of other keys are left as they are.
+        A row whose column `REMOVED` is true only removes the row of its key. Only the given rows are written;
+        rows of other keys are left as they are. `covers` names the source batches that the table covers now,
+        besides those it covered before.
         """
-        out = clustered(rows, sort_key) if sort_key else rows
-        path = f"{self.location}/version={stamp()}-merge"
-        out.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write("merge", rows, sort_key, covers)
+
+    def _current(self, spark: SparkSession) -> list[str]:
+        """The latest complete version and the merges after it."""
+        versions = self._versions(spark)
+        fulls = [i for i, n in enumerate(versions) if n.endswith("-full")]
+        if not fulls:
+            raise FileNotFoundError(f"no committed version of {self.location}")
+        return versions[fulls[-1] :]
+
+    def covered(self, spark: SparkSession) -> set[str]:
+        """The batches of the source table that the current rows take into account."""
+        records = [f"{self.location}/covers/{name}" for name in self._current(spark)]
+        return {batch for path in records for batch in _read_record(spark, path, "string")}
 
     def read(self, spark: SparkSession, key: Sequence[str] | None = None) -> DataFrame:
         """The current table: the latest complete version, with later merge versions applied by `key`.
@@ -98,26 +136,29 @@ class SnapshotTable:
         All versions are read in one scan and the newest row of each key is kept by one aggregation, so
         the plan is the same after any number of merges.
         """
-        versions = self._versions(spark)
-        fulls = [i for i, n in enumerate(versions) if n.endswith("-full")]
-        if not fulls:
-            raise FileNotFoundError(f"no committed version of {self.location}")
-        current = [f"{self.location}/{name}" for name in versions[fulls[-1] :]]
+        current = [f"{self.location}/{name}" for name in self._current(spark)]
         table = spark.read.parquet(current[0])
         if len(current) == 1:
             return table
         if not key:
             raise ValueError("reading a merged table needs its key")
-        rows = spark.read.schema(table.schema).option("basePath", self.location).parquet(*current)
-        newest = F.max_by(F.struct(*table.columns), "version").alias("row")
-        return rows.groupBy(*key).agg(newest).select("row.*")
+        layout = T.StructType([*table.schema.fields, T.StructField(REMOVED, T.BooleanType())])
+        rows = spark.read.schema(layout).option("basePath", self.location).parquet(*current)
+        newest = F.max_by(F.struct(*table.columns, REMOVED), "version").alias("row")
+        left = rows.groupBy(*key).agg(newest).where(~F.coalesce(F.col("row")[REMOVED], F.lit(False)))
+        return left.select(*(F.col("row")[c].alias(c) for c in table.columns))
 
     def compact(self, spark: SparkSession, key: Sequence[str], most_merges: int = 0) -> None:
         """Write the current table as a complete version when more than `most_merges` merges lie over the last one."""
         versions = self._versions(spark)
         merges = next((n for n, name in enumerate(reversed(versions)) if name.endswith("-full")), 0)
         if merges > most_merges:
-            self.replace(self.read(spark, key))
+            self.replace(self.read(spark, key), covers=self.covered(spark))
+
+
+def in_days(column: str, days: Sequence[dt.date]) -> Column:
+    """True when the column is one of `days`; false, not NULL, for a missing date."""
+    return F.coalesce(F.col(column).isin(list(days)), F.lit(False))
 
 
 class AppendTable:
@@ -139,21 +180,41 @@ class AppendTable:
         paths = [f"{self.location}/{batch}" for batch in batches]
         return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored row: the seeds, then all committed batches."""
-        parts = [spark.read.parquet(s) for s in self.seeds]
-        parts = [conform(p, self.schema, defaults=False) for p in parts]
-        batches = self.batches(spark)
-        if batches or not parts:
-            parts.append(self.read_batches(spark, batches))
+    def read(self, spark: SparkSession, before: str | None = None) -> DataFrame:
+        """Every stored row: the seeds, then all committed batches, without days that a later batch replaced.
+
+        With `before`, the rows as they were when that batch was written.
+        """
+        parts = [conform(spark.read.parquet(s), self.schema, defaults=False) for s in self.seeds]
+        batches = [batch for batch in self.batches(spark) if before is None or batch < before]
+        waiting: list[str] = []
+        for batch in batches:
+            days = self.replaced_days(spark, batch)
+            if days:
+                parts += [self.read_batches(spark, waiting)] if waiting else []
+                parts, waiting = [part.where(~in_days("date", days)) for part in parts], []
+            waiting.append(batch)
+        if waiting or not parts:
+            parts.append(self.read_batches(spark, waiting))
         return reduce(DataFrame.unionByName, parts)
 
+    def replaced_days(self, spark: SparkSession, batch: str) -> list[dt.date]:
+        """The days of which `batch` holds all rows, in place of those stored before."""
+        return _read_record(spark, f"{self.location}/days/{batch}", "date")
+
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         return self.read_batches(spark, [batch])
 
-    def append(self, df: DataFrame, sort_key: str | None = None, batch: str | None = None) -> str:
-        """Write `df` as one new batch in a single job and return the batch folder name."""
+    def append(
+        self, df: DataFrame, sort_key: str | None = None, batch: str | None = None, replaces: Sequence[dt.date] = ()
+    ) -> str:
+        """Write `df` as one new batch in a single job and return the batch folder name.
+
+        Earlier rows dated on the days that it `replaces` no longer count once it is committed.
+        """
         name = f"batch={batch or stamp()}"
+        if replaces:
+            _write_record(df.sparkSession, f"{self.location}/days/{name}", replaces, "date")
         out = df.sortWithinPartitions(sort_key) if sort_key else df
         out.write.mode("errorifexists").parquet(f"{self.location}/{name}")
         return name

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymart.functions.dates import second_text
+from skymart.functions.numbers import plain_number
 from skymart.functions.log_text import array_text, escape_tsv, unescape_tsv
 
 
@@ -31,6 +32,8 @@ def text_columns(df: DataFrame, escape_quotes: bool = False) -> DataFrame:
             text = escape_tsv(c, quote=escape_quotes)
         elif isinstance(t, T.TimestampNTZType):
             text = second_text(c)
+        elif isinstance(t, T.DoubleType):
+            text = plain_number(c)
         else:
             text = c.cast("string")
         cols.append(F.coalesce(text, F.lit("")).alias(field.name))

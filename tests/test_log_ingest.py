@@ -211,3 +211,15 @@ def test_a_cut_repeat_fails_the_load_in_any_place(spark, tmp_path, order):
         ingest_visits(table, log, dt.date(2024, 10, 8), str(tmp_path / "rejects"))
     assert read_rejects(spark, error.value.reject_path, list(VISIT_FIELDS)).count() == 2
     assert table.read(spark).count() == before
+
+
+def test_doubles_are_written_as_plain_numbers(spark):
+    from skymart.functions import plain_number
+
+    written = {6811.0: "6811", 1e7: "10000000", 99.5: "99.5", 0.0: "0", -0.05: "-0.05", 1.25e-7: "0.000000125"}
+    written |= {1e22: "1" + "0" * 22, 1.5e20: "15" + "0" * 19, 12345678.9: "12345678.9", 5e-324: "0." + "0" * 323 + "49"}
+    rows = spark.createDataFrame([(x,) for x in [*written, None, 0.1 + 0.2]], "x double")
+    got = {r["x"]: r["text"] for r in rows.select("x", plain_number(F.col("x")).alias("text")).collect()}
+    assert got.pop(None) is None
+    for x, text in got.items():
+        assert float(text) == x and "E" not in text and text in (written.get(x, text), "0." + "0" * 323 + "5")

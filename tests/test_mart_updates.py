@@ -6,9 +6,9 @@ import pytest
 from test_log_ingest import line, log_df
 from visit_rows import make_visits
 
-from skymart.operators.ingest import IngestError
-from skymart.operators.orders import orders_mart, read_mart
-from skymart.plans.ingest import backfill_late_visits, erase_clients
+from skymart.operators.ingest import IngestError, ingest_late_visits, ingest_visits, reload_visit_days
+from skymart.operators.orders import read_mart
+from skymart.plans.ingest import backfill_late_visits, erase_clients, rebuild_mart, reload_days, update_mart
 from skymart.schemas import VISITS_SCHEMA
 from skymart.sources.tables import AppendTable, SnapshotTable
 
@@ -31,7 +31,7 @@ def tables(spark, tmp_path):
     visits, mart = AppendTable(str(tmp_path / "visits"), VISITS_SCHEMA), SnapshotTable(str(tmp_path / "mart"))
     rows = [visit(10, 1, "s&P&N", 90.0), visit(11, 2, "s&P&N", 40.0), visit(12, 1, "a&P&N", 5.0), visit(13, 2, "b&P&N", 6.0)]
     visits.append(make_visits(spark, rows))
-    mart.replace(orders_mart(visits.read(spark), keep_key=True))
+    rebuild_mart(spark, visits, mart)
     return visits, mart
 
 
@@ -78,3 +78,45 @@ def test_erased_clients_leave_no_trace_and_shared_bookings_stay(spark, tmp_path,
     assert revenues(read_mart(spark, new_mart)) == {"s": (40.0, 1), "b": (6.0, 1)}
     assert {int(r["visitID"]) for r in new_visits.read(spark).collect()} == {11, 13}
     assert {r["visitID"] for r in new_log.collect()} == {"31", "32"}
+
+
+def test_stopped_updates_are_completed_by_the_next_run(spark, tmp_path, tables):
+    """Both loads store their visits and stop before they come to the mart."""
+    visits, mart = tables
+    before, rejects = revenues(read_mart(spark, mart)), str(tmp_path / "rejects")
+    log = log_df(spark, {"p0": [line(20, "2024-09-20", "['s&P&N']"), line(22, "2024-10-02", "['w&P&N']")]})
+    assert ingest_late_visits(visits, log, rejects)
+    assert ingest_visits(visits, log, dt.date(2024, 10, 3), rejects).batch
+    assert revenues(read_mart(spark, mart)) == before
+    completed = revenues(backfill_late_visits(log, visits, mart, rejects))
+    assert completed == {**before, "s": (100.0, 3), "w": (100.0, 1)}
+    versions = mart._versions(spark)
+    update_mart(spark, visits, mart)
+    assert mart._versions(spark) == versions
+
+
+def test_days_are_reloaded(spark, tmp_path, tables):
+    """The stored visits are all of 2024-10-01. Booking `a` goes, `s` and `b` take what the log has."""
+    visits, mart = tables
+    kept = {**visit(14, 3, "s&P&N", 30.0), "date": dt.date(2024, 9, 1)}
+    visits.append(make_visits(spark, [kept]))
+    rebuild_mart(spark, visits, mart)
+    rejects, days = str(tmp_path / "rejects"), (dt.date(2024, 9, 30), dt.date(2024, 10, 5))
+    lines = [
+        line(13, "2024-10-01", "['b&P&N']"),
+        line(14, "2024-10-01", "['x&P&N']"),  # stored under a day that stays
+        line(23, "2024-10-01", "['n&P&N']"),
+        line(24, "2024-10-06", "['l&P&N']"),  # outside the range
+    ]
+    log = log_df(spark, {"p0": lines})
+    reload_visit_days(visits, log, rejects, *days)  # stops before it comes to the mart
+    assert {int(r["visitID"]) for r in visits.read(spark).collect()} == {13, 14, 23}
+    wanted = {"s": (30.0, 1), "b": (100.0, 1), "n": (100.0, 1)}
+    for _ in range(2):
+        assert revenues(reload_days(log, visits, mart, rejects, *days)) == wanted
+        assert visits.read(spark).count() == 3
+    bad = log_df(spark, {"p0": [line(30, "2024-09-01", productsName="['a'")]})
+    with pytest.raises(IngestError):
+        reload_days(bad, visits, mart, rejects, dt.date(2024, 9, 1), dt.date(2024, 9, 1))
+    assert visits.read(spark).count() == 3 and revenues(read_mart(spark, mart)) == wanted
+    assert reload_visit_days(visits, log, rejects, dt.date(2024, 1, 1), dt.date(2024, 1, 9)) is None

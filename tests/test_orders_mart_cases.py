@@ -10,7 +10,9 @@ import pytest
 from visit_rows import make_visits
 
 from skymart.operators.arrival_order import orders_mart_arrival_order
+from skymart.operators.order_reports import ticket_routes
 from skymart.operators.orders import orders_mart
+from skymart.operators.visits import distinct_visits
 
 T0 = dt.datetime(2024, 10, 1, 10, 0, 0)
 
@@ -177,3 +179,22 @@ def test_a_copy_that_reads_past_the_arrays_counts_with_its_defaults(spark):
     visits = make_visits(spark, [visit(20, ["L"], ["L:seat:s:"], revenue=[-5.0])] * 4)
     assert [r["Revenue"] for r in orders_mart_arrival_order(visits).collect()] == [0.0]
     assert [r["Revenue"] for r in orders_mart_arrival_order(visits.limit(1)).collect()] == [-5.0]
+
+
+@pytest.mark.parametrize("mode", ["position", "running"])
+def test_ticket_without_product_id_has_no_trip_type(spark, mode):
+    visits = make_visits(spark, [visit(1, ["A", "B"], ["A:ticket::ECO", "B:ticket:AA-BB:ECO", "B:ticket::ECO"])])
+    assert {r["PaymentID"]: r["type"] for r in orders_mart(visits, mode).collect()} == {"payA": "", "payB": "OW"}
+    assert [r["type"] for r in ticket_routes(visits).orderBy("line_pos").collect()] == ["OW", "OW", "OW"]
+
+
+def test_repeated_visits_are_told_from_similar_ones(spark):
+    """Rows that differ in one array's end, or in what stands in which array, are not repeats."""
+    rows = [
+        {"visitID": 1, "productsBrand": ["a", "b"], "productsCategory1": ["c"]},
+        {"visitID": 1, "productsBrand": ["a"], "productsCategory1": ["b", "c"]},
+        {"visitID": 1, "productsBrand": ["a", None], "productsCategory1": ["b", "c"]},
+        {"visitID": 1, "productsBrand": ["a"], "productsCategory1": ["b", "c"], "UTMSource": None},
+    ]
+    visits = make_visits(spark, rows)
+    assert distinct_visits(visits.union(visits)).count() == len(rows)

@@ -5,6 +5,7 @@ from test_orders_mart_cases import CASES
 
 from skymart.checking import normalised_rows
 from skymart.operators.orders import orders_mart
+from skymart.plans import orders
 from skymart.sources.tables import read_input
 
 
@@ -52,3 +53,12 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     assert "partial_count" in plan[shuffle:] or "partial_max" in plan[shuffle:]
     hot = [r for r in mart.collect() if r["PaymentID"] == "payA"]
     assert len(hot) == 1 and hot[0]["ticket"] == 100
+
+
+def test_repeated_visits_are_found_without_shuffling_unused_columns(spark, sf01):
+    """Only what the report uses and a digest leave the scan's stage."""
+    plan = orders.route_demand(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    first_aggregate = [part for part in plan.splitlines() if "Aggregate" in part and "digest" in part][-1]
+    assert "productsID" in first_aggregate
+    for unused in ("UTMCampaign", "productsName", "productsPrice", "goalsID", "purchaseAffiliation"):
+        assert unused not in first_aggregate
