@@ -266,9 +266,10 @@ def erase_clients(
 ) -> tuple[DataFrame, AppendTable, SnapshotTable]:
     """The log, visits and mart without the given client ids, stored anew under the folder `target`.
 
-    The new tables never held an erased row. The given ones stay as they are, so that a failed run loses
-    nothing; their folders are to be deleted once the new tables are in use. Mart rows of bookings that no
-    erased visit carried are copied, the others computed from the visits that remain.
+    The new tables never held an erased row. Once they are complete, the folders that `visits` and `mart` have
+    written in this run are deleted. Folders of earlier runs are not: delete what `stored_folders` of both, the
+    visits' seeds and the old log still name, once the new tables are in use. A failed run loses nothing. Mart
+    rows of bookings that no erased visit carried are copied, the others computed from the visits that remain.
     """
     spark, ids = log.sparkSession, [Decimal(client) for client in clients]
     erased = F.coalesce(F.col("clientID").try_cast("decimal(20,0)").isin(ids), F.lit(False))
@@ -281,6 +282,8 @@ def erase_clients(
     new_mart = SnapshotTable(f"{target}/orders_mart")
     new_rows = untouched.unionByName(recompute_keys(remaining.read(spark), keys))
     new_mart.replace(new_rows, sort_key="visitID", covers=remaining.batches(spark))
+    visits.delete_written(spark)
+    mart.delete_written(spark)
     return spark.read.schema(log.schema).parquet(f"{target}/visit_log"), remaining, new_mart
 
 

@@ -24,6 +24,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into `path` committed (its `_SUCCESS` marker exists)."""
     return exists(spark, f"{path}/_SUCCESS")

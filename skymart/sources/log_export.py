@@ -22,9 +22,9 @@ def read_log_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     `part_name` is the part's file name, or the folder value when parts are stored as
     `part_name=<name>/` folders.
 
-    Line numbers come from each file split's start offset and the row order within the split: a
-    per-split count, summed over the earlier splits of the same part, gives every line its number
-    without gathering a part in one task.
+    Lines are numbered without being shuffled. Spark gives the rows of a file split ids that follow each other;
+    a first pass finds each split's first id and how many lines earlier splits of its part have. That is one
+    small row for each split, of which Spark's driver keeps a list anyway, so this table is broadcast.
     """
     lines = (
         spark.read.schema(LOG_TEXT_SCHEMA)
@@ -49,19 +49,12 @@ def read_log_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             *[F.col(n) for n in VISIT_FIELDS],
         )
     )
-    in_split = F.col("row_id") - F.min("row_id").over(Window.partitionBy("part_name", "block_start"))
-    numbered = lines.withColumn("in_split", in_split)
-    sizes = numbered.groupBy("part_name", "block_start").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("n").over(
-                Window.partitionBy("part_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("n")
-    out = numbered.join(offsets, ["part_name", "block_start"])
-    return out.select(
-        "part_name", (F.col("offset") + F.col("in_split")).cast("int").alias("line_no"), *VISIT_FIELDS
+    splits = lines.groupBy("part_name", "block_start").agg(
+        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
+    earlier = Window.partitionBy("part_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id")
+    shifts = F.broadcast(splits.select("part_name", "block_start", shift.alias("shift")))
+    return lines.join(shifts, ["part_name", "block_start"]).select(
+        "part_name", (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"), *VISIT_FIELDS
     )

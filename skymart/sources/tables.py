@@ -63,8 +63,14 @@ def _default(dtype: T.DataType) -> Column:
 
 
 def clustered(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on `key`, so that files hold disjoint sorted key ranges."""
-    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    """Rows range-partitioned and sorted on `key`, so that files hold sorted key ranges, one after another.
+
+    Ranges are also cut within a key, by a hash of the row, so a key with very many rows is spread over several
+    files that follow each other.
+    """
+    within = F.xxhash64(*(F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)))
+    order = [F.col(key), within]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     return ranged.sortWithinPartitions(key)
 
 
@@ -81,11 +87,29 @@ def _read_record(spark: SparkSession, path: str, kind: str) -> list:
     return [r[0] for r in spark.read.schema(f"value {kind}").parquet(path).collect()] if fs.exists(spark, path) else []
 
 
-class SnapshotTable:
-    """A table replaced whole, or merged by key, one committed version folder at a time."""
+class _Folders:
+    """What both kinds of table know about the folders that hold their rows."""
+
+    prefix: str
 
     def __init__(self, location: str):
         self.location = location.rstrip("/")
+        self._written: list[str] = []
+
+    def stored_folders(self, spark: SparkSession) -> list[str]:
+        """Every folder under the table's location that holds rows, also outdated and half-written ones."""
+        return [f"{self.location}/{n}" for n in fs.child_folders(spark, self.location) if n.startswith(self.prefix)]
+
+    def delete_written(self, spark: SparkSession) -> None:
+        """Deletes the folders that this object itself has written. Those of earlier runs are never touched."""
+        while self._written:
+            fs.delete(spark, self._written.pop())
+
+
+class SnapshotTable(_Folders):
+    """A table replaced whole, or merged by key, one committed version folder at a time."""
+
+    prefix = "version="
 
     def _versions(self, spark: SparkSession) -> list[str]:
         names = [n for n in fs.child_folders(spark, self.location) if n.startswith("version=")]
@@ -98,8 +122,9 @@ class SnapshotTable:
         out, name, batches = clustered(df, sort_key) if sort_key else df, f"version={stamp()}-{kind}", sorted(covers)
         if batches:
             _write_record(df.sparkSession, f"{self.location}/covers/{name}", batches, "string")
-        out.write.mode("errorifexists").parquet(f"{self.location}/{name}")
-        return f"{self.location}/{name}"
+        self._written.append(f"{self.location}/{name}")
+        out.write.mode("errorifexists").parquet(self._written[-1])
+        return self._written[-1]
 
     def replace(self, df: DataFrame, sort_key: str | None = None, covers: Iterable[str] = ()) -> str:
         """Write `df` as the new complete version; the old one stays current until this commits.
@@ -161,11 +186,13 @@ def in_days(column: str, days: Sequence[dt.date]) -> Column:
     return F.coalesce(F.col(column).isin(list(days)), F.lit(False))
 
 
-class AppendTable:
+class AppendTable(_Folders):
     """A table that grows by batches; `seeds` are earlier read-only locations that belong to it."""
 
+    prefix = "batch="
+
     def __init__(self, location: str, schema: T.StructType, seeds: Iterable[str] = ()):
-        self.location = location.rstrip("/")
+        super().__init__(location)
         self.schema = schema
         self.seeds = tuple(seeds)
 
@@ -216,7 +243,10 @@ class AppendTable:
         if replaces:
             _write_record(df.sparkSession, f"{self.location}/days/{name}", replaces, "date")
         out = df.sortWithinPartitions(sort_key) if sort_key else df
-        out.write.mode("errorifexists").parquet(f"{self.location}/{name}")
+        if fs.exists(df.sparkSession, f"{self.location}/{name}"):
+            raise FileExistsError(f"{self.location}/{name}")
+        self._written.append(f"{self.location}/{name}")
+        out.write.mode("errorifexists").parquet(self._written[-1])
         return name
 
     def append_once(self, df: DataFrame, batch: str, sort_key: str | None = None) -> None:

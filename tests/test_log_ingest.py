@@ -181,6 +181,8 @@ def test_line_numbers_hold_when_a_part_is_split_across_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(0, HEADER[2])] + [(i + 1, str(i)) for i in range(4000)]
+    shuffles = [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in x]
+    assert shuffles and "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_list_text_of_any_length_and_content(spark):

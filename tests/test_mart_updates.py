@@ -78,6 +78,15 @@ def test_erased_clients_leave_no_trace_and_shared_bookings_stay(spark, tmp_path,
     assert revenues(read_mart(spark, new_mart)) == {"s": (40.0, 1), "b": (6.0, 1)}
     assert {int(r["visitID"]) for r in new_visits.read(spark).collect()} == {11, 13}
     assert {r["visitID"] for r in new_log.collect()} == {"31", "32"}
+    assert visits.stored_folders(spark) == mart.stored_folders(spark) == []
+
+
+def test_folders_of_earlier_runs_are_named_but_never_deleted(spark, tmp_path, tables):
+    visits, mart = (AppendTable(tables[0].location, VISITS_SCHEMA), SnapshotTable(tables[1].location))
+    log = log_df(spark, {"p0": [line(30, clientID="1")]})
+    erase_clients(log, visits, mart, [1], str(tmp_path / "erased"))
+    assert len(visits.stored_folders(spark)) == len(mart.stored_folders(spark)) == 1
+    assert visits.read(spark).count() == 4
 
 
 def test_stopped_updates_are_completed_by_the_next_run(spark, tmp_path, tables):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from skymart.sources.tables import AppendTable, SnapshotTable
+from skymart.sources.tables import AppendTable, SnapshotTable, clustered
 
 
 def rows(df):
@@ -123,3 +123,20 @@ def test_weekly_job_fills_an_empty_visits_table(spark, tmp_path):
     visits, mart = AppendTable(str(tmp_path / "visits"), VISITS_SCHEMA), SnapshotTable(str(tmp_path / "mart"))
     rows = weekly_job(log, visits, mart, dt.date(2024, 10, 13), str(tmp_path / "rejects"), dt.date(2024, 10, 6)).collect()
     assert sorted(int(r["visitID"]) for r in rows) == [2, 3]
+
+
+def test_a_heavy_day_is_spread_over_files_in_order(spark, tmp_path):
+    """Rows made up for this test; half of them fall on one day."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    days = [dt.date(2024, 1, 1 + (i % 20 if i % 2 else 9)) for i in range(4000)]
+    df = spark.createDataFrame([(day, i) for i, day in enumerate(days)], "date date, n long")
+    clustered(df, "date", 8).write.parquet(str(tmp_path / "t"))
+    files = spark.read.parquet(str(tmp_path / "t")).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count_if(F.col("date") == days[0]).alias("heavy")
+    )
+    spans = files.orderBy("file").collect()
+    assert all(a["last"] <= b["first"] for a, b in zip(spans, spans[1:]))
+    assert sum(r["heavy"] > 0 for r in spans) >= 4 and max(r["heavy"] for r in spans) < 1000
