@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions import iso_date, text_or_empty
-from skymart.operators.log_lines import clean_text, has_purchase, in_window, load_window, typed_fields
+from skymart.operators.log_lines import clean_text, has_purchase, in_window, typed_fields, window_after
 from skymart.schemas import VISIT_FIELDS, VISITS_SCHEMA
 from skymart.session import shared_dir
 from skymart.sources.tables import AppendTable, in_days, stamp
@@ -80,7 +80,7 @@ def ingest_visits(
     is left unchanged and `IngestError` is raised.
     """
     spark = log.sparkSession
-    window = load_window(table.read(spark), as_of, initial)
+    window = window_after(table.last_day(spark), as_of, initial)
     if window is None:
         return IngestResult(None, None)
     return IngestResult(window, _append(table, batch_lines(log, window), reject_dir, f"for {window[0]}..{window[1]}"))
@@ -91,8 +91,7 @@ def ingest_late_visits(table: AppendTable, log: DataFrame, reject_dir: str) -> s
 
     They are typed, checked and rejected as in `ingest_visits`. Returns the batch, or None when no visit is late.
     """
-    stored = table.read(log.sparkSession)
-    last = stored.agg(F.max("date")).first()[0]
+    stored, last = table.read(log.sparkSession), table.last_day(log.sparkSession)
     if last is None:
         return None
     late = _without_stored(batch_lines(log, (dt.date.min, last)), stored)
@@ -130,7 +129,7 @@ def _append(
 ) -> str:
     """Append the typed `lines` in one write; when that fails, save them as text and raise `IngestError`."""
     try:
-        return table.append(typed_batch(lines), sort_key="visitID", replaces=replaces)
+        return table.append(typed_batch(lines), sort_key="visitID", replaces=replaces, day_column="date")
     except Exception as error:
         path = write_rejects(batch_text(lines), f"{reject_dir.rstrip('/')}/rejected={stamp()}")
         raise IngestError(f"visit batch {label} failed: {error}", path) from error

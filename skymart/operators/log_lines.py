@@ -161,11 +161,16 @@ def high_water_mark(visits: DataFrame) -> DataFrame:
 
 
 def load_window(visits: DataFrame, as_of: dt.date, initial: dt.date | None = None) -> tuple[dt.date, dt.date] | None:
-    """The dates still to load: the day after the last stored date through the day before `as_of`.
+    """The dates still to load into `visits`, found from its last stored date (see `window_after`)."""
+    return window_after(visits.agg(F.max("date")).collect()[0][0], as_of, initial)
 
-    An empty table needs `initial`, the first date to load. Returns None when the window is empty.
+
+def window_after(last: dt.date | None, as_of: dt.date, initial: dt.date | None = None) -> tuple[dt.date, dt.date] | None:
+    """The day after the `last` stored date through the day before `as_of`.
+
+    An empty table has no last date and needs `initial`, the first date to load. Returns None when the window
+    is empty.
     """
-    last = visits.agg(F.max("date")).collect()[0][0]
     if last is None:
         if initial is None:
             raise ValueError("the visits table is empty; an initial date is needed")

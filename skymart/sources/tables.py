@@ -8,7 +8,8 @@ one job, so a batch is either wholly present or absent.
 
 What is known about a folder is written before the folder itself, so it is there whenever the folder
 counts: which batches of its source table a version covers (`covers/`), and which days of earlier batches
-a batch replaces (`days/`). A job that updates one table from another compares the two, and so finds what
+a batch replaces (`days/`). The last day of a batch is noted after it (`last_day/`) and looked up in the batch
+when the note is missing. A job that updates one table from another compares the two, and so finds what
 a stopped run left undone.
 """
 
@@ -20,7 +21,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,9 +83,10 @@ def _write_record(spark: SparkSession, path: str, values: Iterable, kind: str) -
     spark.createDataFrame([(value,) for value in values], f"value {kind}").coalesce(1).write.parquet(path)
 
 
-def _read_record(spark: SparkSession, path: str, kind: str) -> list:
-    """The values of a record; empty when there is none."""
-    return [r[0] for r in spark.read.schema(f"value {kind}").parquet(path).collect()] if fs.exists(spark, path) else []
+def _read_records(spark: SparkSession, paths: Iterable[str], kind: str) -> list:
+    """The values of all records that exist."""
+    found = [path for path in paths if fs.exists(spark, path)]
+    return [r[0] for r in spark.read.schema(f"value {kind}").parquet(*found).collect()] if found else []
 
 
 class _Folders:
@@ -152,8 +154,7 @@ class SnapshotTable(_Folders):
 
     def covered(self, spark: SparkSession) -> set[str]:
         """The batches of the source table that the current rows take into account."""
-        records = [f"{self.location}/covers/{name}" for name in self._current(spark)]
-        return {batch for path in records for batch in _read_record(spark, path, "string")}
+        return set(_read_records(spark, [f"{self.location}/covers/{n}" for n in self._current(spark)], "string"))
 
     def read(self, spark: SparkSession, key: Sequence[str] | None = None) -> DataFrame:
         """The current table: the latest complete version, with later merge versions applied by `key`.
@@ -227,17 +228,45 @@ class AppendTable(_Folders):
 
     def replaced_days(self, spark: SparkSession, batch: str) -> list[dt.date]:
         """The days of which `batch` holds all rows, in place of those stored before."""
-        return _read_record(spark, f"{self.location}/days/{batch}", "date")
+        return _read_records(spark, [f"{self.location}/days/{batch}"], "date")
+
+    def last_day(self, spark: SparkSession, column: str = "date") -> dt.date | None:
+        """The greatest date stored, None for an empty table.
+
+        Batches whose last day was noted when they were written are not read, and neither are the seeds after
+        the first time. Only when the last day was replaced later is the whole column read.
+        """
+        batches = self.batches(spark)
+        noted = set(fs.child_folders(spark, f"{self.location}/last_day"))
+        parts = [(batch, self.read_batches(spark, [batch])) for batch in batches if batch not in noted]
+        if self.seeds and "seeds" not in noted:
+            parts.append(("seeds", reduce(DataFrame.unionByName, [spark.read.parquet(s).select(column) for s in self.seeds])))
+        for name, rows in parts:
+            self._note_last_day(spark, name, rows.agg(F.max(column)).first()[0])
+        days = _read_records(spark, [f"{self.location}/last_day/{name}" for name in ("seeds", *batches)], "date")
+        last = max((day for day in days if day), default=None)
+        if last and any(last in self.replaced_days(spark, batch) for batch in batches):
+            return self.read(spark).agg(F.max(column)).first()[0]
+        return last
+
+    def _note_last_day(self, spark: SparkSession, name: str, day: dt.date | None) -> None:
+        _write_record(spark, f"{self.location}/last_day/{name}", [day], "date")
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         return self.read_batches(spark, [batch])
 
     def append(
-        self, df: DataFrame, sort_key: str | None = None, batch: str | None = None, replaces: Sequence[dt.date] = ()
+        self,
+        df: DataFrame,
+        sort_key: str | None = None,
+        batch: str | None = None,
+        replaces: Sequence[dt.date] = (),
+        day_column: str | None = None,
     ) -> str:
         """Write `df` as one new batch in a single job and return the batch folder name.
 
-        Earlier rows dated on the days that it `replaces` no longer count once it is committed.
+        Earlier rows dated on the days that it `replaces` no longer count once it is committed. The last day in
+        `day_column` is found while the rows are written, and noted for `last_day`.
         """
         name = f"batch={batch or stamp()}"
         if replaces:
@@ -246,7 +275,11 @@ class AppendTable(_Folders):
         if fs.exists(df.sparkSession, f"{self.location}/{name}"):
             raise FileExistsError(f"{self.location}/{name}")
         self._written.append(f"{self.location}/{name}")
+        seen = Observation()
+        out = out.observe(seen, F.max(day_column).alias("last")) if day_column else out
         out.write.mode("errorifexists").parquet(self._written[-1])
+        if day_column:
+            self._note_last_day(df.sparkSession, name, seen.get["last"])
         return name
 
     def append_once(self, df: DataFrame, batch: str, sort_key: str | None = None) -> None:

@@ -140,3 +140,22 @@ def test_a_heavy_day_is_spread_over_files_in_order(spark, tmp_path):
     spans = files.orderBy("file").collect()
     assert all(a["last"] <= b["first"] for a, b in zip(spans, spans[1:]))
     assert sum(r["heavy"] > 0 for r in spans) >= 4 and max(r["heavy"] for r in spans) < 1000
+
+
+def test_last_day_is_noted_with_each_batch(spark, tmp_path):
+    import datetime as dt
+
+    def day_rows(*days):
+        return spark.createDataFrame([(dt.date(2024, 1, d),) for d in days], "date date")
+
+    day_rows(3, 9).write.parquet(str(tmp_path / "seed"))
+    table = AppendTable(str(tmp_path / "t"), day_rows().schema, seeds=[str(tmp_path / "seed")])
+    assert table.last_day(spark) == dt.date(2024, 1, 9)
+    first = table.append(day_rows(12, 10), day_column="date")
+    assert (tmp_path / "t" / "last_day" / first).exists() and table.last_day(spark) == dt.date(2024, 1, 12)
+    table.append(day_rows(15))  # not noted, so looked up
+    assert table.last_day(spark) == dt.date(2024, 1, 15)
+    table.append(day_rows(), replaces=[dt.date(2024, 1, 15)], day_column="date")
+    assert table.last_day(spark) == dt.date(2024, 1, 12)
+    assert rows(table.read(spark)) == [(dt.date(2024, 1, d),) for d in (3, 9, 10, 12)]
+    assert AppendTable(str(tmp_path / "empty"), day_rows().schema).last_day(spark) is None
