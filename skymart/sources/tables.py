@@ -159,8 +159,9 @@ class SnapshotTable(_Folders):
     def read(self, spark: SparkSession, key: Sequence[str] | None = None) -> DataFrame:
         """The current table: the latest complete version, with later merge versions applied by `key`.
 
-        All versions are read in one scan and the newest row of each key is kept by one aggregation, so
-        the plan is the same after any number of merges.
+        The merges are read in one scan and reduced to the newest row of each key. Rows of the complete version
+        stay unless a merge has their key. That is a join with the merged keys alone, so while these are few
+        Spark broadcasts them and the complete version is not shuffled; when they are many, both are.
         """
         current = [f"{self.location}/{name}" for name in self._current(spark)]
         table = spark.read.parquet(current[0])
@@ -169,10 +170,13 @@ class SnapshotTable(_Folders):
         if not key:
             raise ValueError("reading a merged table needs its key")
         layout = T.StructType([*table.schema.fields, T.StructField(REMOVED, T.BooleanType())])
-        rows = spark.read.schema(layout).option("basePath", self.location).parquet(*current)
+        rows = spark.read.schema(layout).option("basePath", self.location).parquet(*current[1:])
         newest = F.max_by(F.struct(*table.columns, REMOVED), "version").alias("row")
-        left = rows.groupBy(*key).agg(newest).where(~F.coalesce(F.col("row")[REMOVED], F.lit(False)))
-        return left.select(*(F.col("row")[c].alias(c) for c in table.columns))
+        merged = rows.groupBy(*key).agg(newest).where(~F.coalesce(F.col("row")[REMOVED], F.lit(False)))
+        merged_keys = rows.select(*(F.col(k).alias(f"__{k}") for k in key))
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key))
+        untouched = table.join(merged_keys, same, "left_anti")
+        return untouched.union(merged.select(*(F.col("row")[c].alias(c) for c in table.columns)))
 
     def compact(self, spark: SparkSession, key: Sequence[str], most_merges: int = 0) -> None:
         """Write the current table as a complete version when more than `most_merges` merges lie over the last one."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from skymart.sources.tables import AppendTable, SnapshotTable, clustered
+from skymart.sources.tables import REMOVED, AppendTable, SnapshotTable, clustered
 
 
 def rows(df):
@@ -159,3 +159,14 @@ def test_last_day_is_noted_with_each_batch(spark, tmp_path):
     assert table.last_day(spark) == dt.date(2024, 1, 12)
     assert rows(table.read(spark)) == [(dt.date(2024, 1, d),) for d in (3, 9, 10, 12)]
     assert AppendTable(str(tmp_path / "empty"), day_rows().schema).last_day(spark) is None
+
+
+def test_reading_a_merged_table_shuffles_only_the_merges(spark, tmp_path):
+    table = SnapshotTable(str(tmp_path / "t"))
+    table.replace(spark.range(5000).selectExpr("id AS k", "0 AS v"))
+    table.merge(spark.createDataFrame([(3, 1, False), (9, None, True), (None, 7, None)], f"k long, v int, {REMOVED} boolean"))
+    merged = table.read(spark, ["k"])
+    assert merged.count() == 5000 and merged.where("k = 9").isEmpty()
+    assert rows(merged.where("v > 0 AND k IS NOT NULL")) == [(3, 1)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
