@@ -26,6 +26,9 @@ from skymart.llm.tokens import END, vocabulary, word_encoder
 
 MAX_TOKENS = 2048
 
+#: So many texts are encoded at a time, which bounds the ids that a task holds at once.
+ENCODED_ROWS = 1000
+
 #: A sequence's lengths in order, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
 
@@ -173,7 +176,8 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(words)
-        for batch in batches:
+        few = (batch.slice(at, ENCODED_ROWS) for batch in batches for at in range(0, batch.num_rows, ENCODED_ROWS))
+        for batch in few:
             made = []
             for row, text in enumerate(batch.column(1).cast(pa.binary())):
                 ids = encoder.encode(text.as_py()) + END
