@@ -3,7 +3,7 @@
 import pytest
 
 from skymart.checking import differences
-from skymart.plans import ingest, log_reports, mailing, orders
+from skymart.plans import ingest, log_reports, mailing, marketing, orders
 
 TABLES = ["visits", "visit_log", "mailing_report", "campaign_lookup"]
 
@@ -74,6 +74,10 @@ CASES = [
     (log_reports, "goal_conversion"),
     (log_reports, "first_touch_attribution"),
     (log_reports, "campaign_booking_conversion"),
+    (marketing, "abandoned_carts"),
+    (marketing, "client_segments"),
+    (marketing, "product_bundles"),
+    (marketing, "revenue_reconciliation"),
 ]
 
 
