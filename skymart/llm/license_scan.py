@@ -10,7 +10,8 @@ place, the one that explains most words of it is reported.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from pathlib import Path
@@ -157,11 +158,21 @@ def telling(words: list[bytes]) -> list[bytes]:
     return [word for word in words if word in TELLING or word.strip(b"v").isdigit()]
 
 
+def like(words: list[bytes], template: list[bytes]) -> bool:
+    """Whether a stretch of text uses the telling words about as often as a full license text does.
+
+    Licenses that share most of their wording differ in these, so a text without a template of its own is
+    not taken for a relative.
+    """
+    found, expected = Counter(words), Counter(template)
+    return all(max(found[w], expected[w]) < 4 or 2 * min(found[w], expected[w]) >= max(found[w], expected[w]) for w in TELLING)
+
+
 class LicenseIndex:
     """Templates by their winnowed runs. It holds only the templates, so it is small and goes to every task.
 
-    Notices must agree in the words that tell versions and variants apart. In full texts the words that
-    differ between licenses decide by their number.
+    Notices must agree in the words that tell versions and variants apart. Full texts must have about as many
+    of each.
     """
 
     def __init__(
@@ -222,18 +233,24 @@ class LicenseIndex:
                 matched, first, end = align(template, words, least, most, end)
                 if matched < max(1, self.coverage * len(template)):
                     break
-                if number >= self.notices or telling(words[first:end]) == telling(template):
+                near = words[first:end]
+                if like(near, template) if number >= self.notices else telling(near) == telling(template):
                     found.add((len(template) - 2 * matched, name, first, end, matched / len(template)))
-        if not found:
-            return ([],)
-        spans, kept = [m.span() for m in WORD.finditer(low)], []
+        kept: list[tuple[int, int, str, float]] = []  # by place, without overlaps
         for _, name, first, end, coverage in sorted(found):
-            if all(end <= k["first"] or first >= k["end"] for k in kept):
-                kept.append(dict(license=name, coverage=coverage, first=first, end=end))
-        for k in kept:
-            k["start"] = len(text[: spans[k.pop("first")][0]].decode())
-            k["stop"] = len(text[: spans[k.pop("end") - 1][1]].decode())
-        return (sorted(kept, key=lambda k: (k["start"], k["license"])),)
+            place = bisect(kept, (first,))
+            if (place == 0 or kept[place - 1][1] <= first) and (place == len(kept) or end <= kept[place][0]):
+                kept.insert(place, (first, end, name, coverage))
+        if not kept:
+            return ([],)
+        spans, licenses, byte, points = [m.span() for m in WORD.finditer(low)], [], 0, 0
+        for first, end, name, coverage in kept:
+            start, stop = spans[first][0], spans[end - 1][1]
+            points += len(text[byte:start].decode())
+            size, byte = len(text[start:stop].decode()), stop
+            licenses.append(dict(license=name, coverage=coverage, start=points, stop=points + size))
+            points += size
+        return (licenses,)
 
 
 def find_licenses(

@@ -1,5 +1,9 @@
 """License notices in made-up texts."""
 
+import random
+import re
+import time
+
 import pytest
 
 from skymart.llm.license_scan import NOTICES, LicenseIndex, align, find_licenses, license_texts, usual_notices
@@ -72,3 +76,38 @@ def test_versions_and_variants_are_told_apart(standard, text, names):
     assert [f["license"] for f in standard.scan(text.encode())[0]] == names
     few = LicenseIndex(NOTICES, 0.8).scan(text.encode())[0]
     assert {f["license"] for f in few} <= set(names)
+
+
+def test_texts_without_a_template_are_not_given_a_relatives_name(standard):
+    """Texts of two relatives, made from the stored ones by their telling words."""
+    texts = dict(license_texts())
+    affero = re.sub(r"GNU\s+General Public", "GNU Affero General Public", texts["GPL-3.0-only"], flags=re.I)
+    attribution = re.sub(r"[- ]?Share-?Alike", "", texts["CC-BY-SA-4.0"], flags=re.I)
+    for text, relative in ((affero, "GPL-3.0-only"), (attribution, "CC-BY-SA-4.0")):
+        assert relative not in {f["license"] for f in standard.scan(text.encode())[0]}
+
+
+def plain_common(template, words):
+    row = [0] * (len(words) + 1)
+    for a in template:
+        last = row
+        row = [0]
+        for i, b in enumerate(words):
+            row.append(last[i] + 1 if a == b else max(row[i], last[i + 1]))
+    return row[-1]
+
+
+def test_alignment_finds_as_many_words_as_the_plain_table():
+    rng = random.Random(2)
+    for _ in range(300):
+        template, words = ([b"%d" % rng.randrange(6) for _ in range(rng.randrange(1, 20))] for _ in range(2))
+        matched, first, end = align(template, words, 0, len(words))
+        assert matched == plain_common(template, words) == plain_common(template, words[first:end])
+
+
+def test_many_notices_take_time_in_proportion(standard):
+    notice = "é Released under the MIT License. "
+    start = time.monotonic()
+    found = standard.scan((notice * 30_000).encode())[0]
+    assert time.monotonic() - start < 30
+    assert len(found) == 30_000 and [found[-1]["start"], found[-1]["stop"]] == [29_999 * len(notice) + 2, 30_000 * len(notice) - 2]
