@@ -39,6 +39,31 @@ def _local_pairs():
     )
 
 
+def _with_offsets(versions: DataFrame) -> DataFrame:
+    """Adds how many purchases and pairs the earlier rows of a visit id have.
+
+    The order is cut into at most 256 stretches. Each is summed by a task of its own, and then only the totals
+    of the stretches before are added, so a visit id with very many versions is numbered by several tasks.
+    """
+    versions = versions.withColumn("stretch", F.shiftright("order", 56))
+    within = Window.partitionBy("visitID", "stretch").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("visitID").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    purchases, pairs = F.col("copies") * F.col("n_purchases"), F.col("copies") * F.col("n_pairs")
+    totals = versions.groupBy("visitID", "stretch").agg(F.sum(purchases).alias("purchases"), F.sum(pairs).alias("pairs"))
+    totals = totals.select(
+        F.col("visitID").alias("id"),
+        F.col("stretch").alias("part"),
+        F.coalesce(F.sum("purchases").over(before), F.lit(0)).alias("purchases_before"),
+        F.coalesce(F.sum("pairs").over(before), F.lit(0)).alias("pairs_before"),
+    )
+    offsets = {
+        "purchase_offset": F.col("purchases_before") + F.coalesce(F.sum(purchases).over(within), F.lit(0)),
+        "pair_offset": F.col("pairs_before") + F.coalesce(F.sum(pairs).over(within), F.lit(0)),
+    }
+    same = F.col("visitID").eqNullSafe(F.col("id")) & (F.col("stretch") == F.col("part"))
+    return versions.join(totals, same).withColumns(offsets)
+
+
 def arrival_pairs(visits: DataFrame) -> DataFrame:
     """Matched pairs numbered by running counts over all rows of their visit id."""
     fields = [*VISIT_FIELDS]
@@ -50,13 +75,7 @@ def arrival_pairs(visits: DataFrame) -> DataFrame:
             "n_pairs": F.size(_local_pairs()),
         }
     )
-    earlier = Window.partitionBy("visitID").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    versions = versions.withColumns(
-        {
-            "purchase_offset": F.coalesce(F.sum(F.col("copies") * F.col("n_purchases")).over(earlier), F.lit(0)),
-            "pair_offset": F.coalesce(F.sum(F.col("copies") * F.col("n_pairs")).over(earlier), F.lit(0)),
-        }
-    )
+    versions = _with_offsets(versions)
     purchase_reach = F.greatest(F.size("purchaseRevenue"), F.size("purchaseDateTime"))
     line_reach = F.greatest(F.size("productsCategory1"), F.size("productsID"), F.size("productsVariant"))
 
