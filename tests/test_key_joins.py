@@ -6,6 +6,7 @@ from visit_rows import make_visits
 
 from skymart.operators.joins import with_likely_keys, without_keys
 from skymart.plans.ingest import recompute_keys
+from skymart.sources.tables import SnapshotTable
 
 
 @pytest.fixture
@@ -41,6 +42,16 @@ def test_rows_without_keys_are_exact(spark):
     assert likely.join(keys, ["a", "b"], "left_semi").count() == rows.join(keys, ["a", "b"], "left_semi").count()
 
 
+def test_a_merged_table_is_read_without_shuffling_its_complete_version(spark, tmp_path, no_broadcast):
+    table = SnapshotTable(str(tmp_path / "table"))
+    table.replace(spark.range(5000).selectExpr("id AS key", "'old' AS value"))
+    table.merge(spark.range(4990, 5010).selectExpr("id AS key", "'new' AS value"))
+    current = table.read(spark, ["key"])
+    found = current.collect()
+    assert len(found) == 5010 and sum(r["value"] == "new" for r in found) == 20
+    assert shuffled_rows(current) < 500
+
+
 def test_bookings_are_recomputed_without_shuffling_other_visits(spark, no_broadcast):
     rows = [visit(i, 1, f"k{i // 2}&P&N", float(i)) for i in range(2000)]
     both = visit(5000, 2, "k3&P&N", 1.0)
