@@ -243,9 +243,13 @@ def _ddl(df: DataFrame) -> str:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Where each piece of each text lies, with a checksum of its token ids in place of the ids."""
-    pieces = token_pieces(docs)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Where each piece of each text lies, with a checksum of its token ids in place of the ids.
+
+    The pieces are stored before they are packed. Otherwise each task would need two Python workers at a time, one
+    to encode and one to number, and both would come to hold the encoder's memory.
+    """
+    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(stored(pieces, "token_pieces"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skymart.llm import packing
 from skymart.llm.packing import pack, pack_texts, plan_sequences, token_pieces
 from skymart.llm.tokens import WordEncoder, vocabulary
 
@@ -65,3 +66,16 @@ def test_checksum_is_of_the_ids(spark):
     docs = spark.createDataFrame([(None, "tree"), (1, None)], "doc_id long, text string")
     raw = {r["doc_id"]: zlib.crc32(r["ids"]) for r in token_pieces(docs).select("doc_id", F.col("ids")).collect()}
     assert {r["doc_id"]: r["ids_crc32"] for r in pack_texts(docs).collect()} == raw
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    plans, store = [], packing.stored
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(packing, "stored", stored)
+    docs = spark.createDataFrame([(1, "tree")], "doc_id long, text string")
+    assert pack_texts(docs).count() == 1
+    assert plans and max(plan.count("MapInArrow") for plan in plans) == 1
